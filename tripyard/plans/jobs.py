@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import marts, staging
-from tripyard.plans.warehouse import Warehouse
+from tripyard.plans import marts, reports, staging
+from tripyard.plans.warehouse import Warehouse, folder_tag
+from tripyard.session import configure, shared_dir
+from tripyard.sinks.files import write_single_file
+from tripyard.sources.files import read_table, table_path
 
 # Reference date for the recent-trips view when a job runs over the archived months.
 ARCHIVE_AS_OF = "2021-12-31"
@@ -156,3 +159,151 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_trip_marts(spark: SparkSession, data_dir: str, as_of: str | None = ARCHIVE_AS_OF) -> DataFrame:
     """Build the whole warehouse in dependency order; one row per published model."""
     return Warehouse(spark, data_dir).build(as_of=as_of)
+
+
+# Ad-hoc reports over the raw tables ------------------------------------------------
+
+
+
+def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(configure(spark), data_dir, name)
+
+
+def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    return shared_dir(spark, "reports", folder_tag(data_dir), *parts)
+
+
+def distance_bands(spark: SparkSession, data_dir: str, start: str = "2019-10-01 00:00:00",
+                   end: str = "2019-11-01 00:00:00") -> DataFrame:
+    """Green trips per distance band within a period (both ends inclusive)."""
+    green = _raw(spark, data_dir, "green_trips")
+    return reports.distance_bands(green, "lpep_pickup_datetime", "lpep_dropoff_datetime", start, end)
+
+
+def longest_trip_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup date of the longest green trip by distance."""
+    return reports.longest_trip_day(_raw(spark, data_dir, "green_trips"), "lpep_pickup_datetime")
+
+
+def top_pickup_zones(spark: SparkSession, data_dir: str, day: str = "2019-10-18", min_total: float = 200.0) -> DataFrame:
+    """Green pickup zones whose total amount on ``day`` exceeds ``min_total``."""
+    return reports.top_pickup_zones(_raw(spark, data_dir, "green_trips"), _raw(spark, data_dir, "taxi_zones"),
+                                    "lpep_pickup_datetime", day, min_total)
+
+
+def largest_tips_from_zone(spark: SparkSession, data_dir: str, pickup_zone: str = "Bramble Commons North",
+                           start: str = "2019-10-01", end: str = "2019-11-01", k: int = 5) -> DataFrame:
+    """Dropoff zones of the largest green tips from one pickup zone."""
+    return reports.largest_tips_from_zone(_raw(spark, data_dir, "green_trips"), _raw(spark, data_dir, "taxi_zones"),
+                                          "lpep_pickup_datetime", pickup_zone, start, end, k)
+
+
+def distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct yellow pickup locations."""
+    return reports.distinct_pickup_locations(_raw(spark, data_dir, "yellow_trips"))
+
+
+def zero_fare_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips with a zero fare."""
+    return reports.zero_fare_trips(_raw(spark, data_dir, "yellow_trips"))
+
+
+def trip_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and rows with a vendor in the yellow trip table."""
+    return reports.trip_row_counts(_raw(spark, data_dir, "yellow_trips"))
+
+
+def latest_dropoffs_in_period(spark: SparkSession, data_dir: str, start: str = "2021-03-01",
+                              end: str = "2021-03-15", k: int = 100) -> DataFrame:
+    """The latest yellow dropoff times within a date range."""
+    return reports.latest_dropoffs_in_period(_raw(spark, data_dir, "yellow_trips"), "tpep_dropoff_datetime", start, end, k)
+
+
+def trip_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Any ``n`` yellow trips."""
+    return reports.trip_preview(_raw(spark, data_dir, "yellow_trips"), n)
+
+
+def monthly_trips_all_services(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup month across all four services."""
+    tables = [_raw(spark, data_dir, n) for n in ("yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips")]
+    return reports.monthly_trips_all_services(*tables)
+
+
+def approx_distinct_pickup_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct pickup locations per service and month."""
+    return reports.approx_distinct_pickup_locations(_raw(spark, data_dir, "yellow_trips"), _raw(spark, data_dir, "green_trips"))
+
+
+def monthly_location_revenue_report(spark: SparkSession, green_path: str, yellow_path: str, output: str | None = None,
+                                    table: str | None = None) -> DataFrame:
+    """The batch revenue report: read both services from their paths, then write the
+    report as one Parquet file at ``output`` or overwrite the warehouse ``table``."""
+    configure(spark)
+    report = reports.monthly_location_revenue(spark.read.parquet(green_path), spark.read.parquet(yellow_path))
+    if table is not None:
+        report.write.mode("overwrite").saveAsTable(table)
+        return spark.table(table)
+    write_single_file(report, output)
+    return spark.read.parquet(output)
+
+
+def monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per pickup location and service, written as a single file."""
+    return monthly_location_revenue_report(
+        spark, table_path(data_dir, "green_trips"), table_path(data_dir, "yellow_trips"),
+        output=_out(spark, data_dir, "monthly_location_revenue"))
+
+
+HOURLY_SINCE = "2020-01-01 00:00:00"
+PICKUP = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime"}
+
+
+def _hourly(spark: SparkSession, data_dir: str, since: str) -> dict[str, DataFrame]:
+    written = {}
+    for service, pickup in PICKUP.items():
+        path = _out(spark, data_dir, f"hourly_{service}")
+        reports.hourly_zone_revenue(_raw(spark, data_dir, f"{service}_trips"), pickup, since) \
+            .write.mode("overwrite").parquet(path)
+        written[service] = spark.read.parquet(path)
+    return written
+
+
+def hourly_zone_revenue(spark: SparkSession, data_dir: str, since: str = HOURLY_SINCE) -> DataFrame:
+    """Hourly revenue per location for each service, one Parquet dataset per service."""
+    parts = [df.select(F.lit(s).alias("service"), "*") for s, df in _hourly(spark, data_dir, since).items()]
+    return parts[0].unionByName(parts[1])
+
+
+def hourly_service_comparison(spark: SparkSession, data_dir: str, since: str = HOURLY_SINCE) -> DataFrame:
+    """Green and yellow hourly revenue side by side with zone details, written as Parquet."""
+    hourly = _hourly(spark, data_dir, since)
+    joined = reports.hourly_service_comparison(hourly["green"], hourly["yellow"], _raw(spark, data_dir, "taxi_zones"))
+    path = _out(spark, data_dir, "hourly_comparison")
+    joined.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def trips_on_day(spark: SparkSession, data_dir: str, day: str = "2021-10-15") -> DataFrame:
+    """Yellow trips starting on one date."""
+    return reports.trips_on_day(_raw(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", day)
+
+
+def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest yellow trip in calendar-day hours and in elapsed hours."""
+    return reports.longest_trip_hours(_raw(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+def least_frequent_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rarest yellow pickup location and its zone name."""
+    return reports.least_frequent_pickup_zone(_raw(spark, data_dir, "yellow_trips"), _raw(spark, data_dir, "taxi_zones"))
+
+
+def hvfhv_base_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short base ids of high-volume trips with their dates."""
+    return reports.hvfhv_base_ids(_raw(spark, data_dir, "hvfhv_trips"))
+
+
+def trips_for_license(spark: SparkSession, data_dir: str, licence: str = "HL0103") -> DataFrame:
+    """High-volume trips of one licence holder."""
+    return reports.trips_for_license(_raw(spark, data_dir, "hvfhv_trips"), licence)
