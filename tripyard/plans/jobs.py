@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import marts, reports, staging
+from tripyard.plans import ingest, layout, marts, reports, staging
 from tripyard.plans.warehouse import Warehouse, folder_tag
 from tripyard.session import configure, shared_dir
-from tripyard.sinks.files import write_single_file
+from tripyard.schemas import FHV_LANDED, GREEN_TRIPS, YELLOW_TRIPS
+from tripyard.sinks.files import schema_location, write_repartitioned, write_single_file
+from tripyard.sinks.jdbc import write_jdbc
+from tripyard.sources.files import file_stats
+from tripyard.sources.jdbc import derby_url, read_jdbc
 from tripyard.sources.files import read_table, table_path
 
 # Reference date for the recent-trips view when a job runs over the archived months.
@@ -307,3 +311,104 @@ def hvfhv_base_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_for_license(spark: SparkSession, data_dir: str, licence: str = "HL0103") -> DataFrame:
     """High-volume trips of one licence holder."""
     return reports.trips_for_license(_raw(spark, data_dir, "hvfhv_trips"), licence)
+
+
+# Ingestion and table layouts -------------------------------------------------------
+
+YELLOW_CORE_COLUMNS = [f.name for f in YELLOW_TRIPS.fields if f.name != "airport_fee"]
+
+
+def normalize_fhv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed for-hire trips with parsed times and missing location ids as 0."""
+    return staging.normalize_fhv_landing(_raw(spark, data_dir, "fhv_trips"))
+
+
+def backfill_trip_months(spark: SparkSession, data_dir: str, start: str = "2019-01", end: str = "2021-12",
+                         as_of: str = "2022-02-15") -> DataFrame:
+    """Land yellow, green and for-hire months into one lake; rows landed per month."""
+    sources = {s: _raw(spark, data_dir, f"{s}_trips") for s in ("yellow", "green", "fhv")}
+    roots = ingest.backfill(sources, _out(spark, data_dir, "lake"), start, end, as_of)
+    return ingest.lake_month_counts(spark, roots)
+
+
+def trip_counts_by_service_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named external tables per service, counted per service and file year."""
+    configure(spark)
+    database = schema_location(spark, _out(spark, data_dir, "external"), f"landing_{folder_tag(data_dir)}")
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    def with_file(schema: StructType) -> StructType:
+        return StructType(schema.fields + [StructField("source_file", StringType(), True)])
+
+    paths = {s: table_path(data_dir, f"{s}_trips") for s in ("yellow", "green", "fhv")}
+    schemas = {"yellow": with_file(YELLOW_TRIPS), "green": with_file(GREEN_TRIPS), "fhv": with_file(FHV_LANDED)}
+    tables = ingest.register_service_tables(spark, paths, schemas, database)
+    return ingest.trip_counts_by_service_year(tables)
+
+
+def union_drifted_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire and high-volume trips in one declared schema."""
+    return ingest.union_drifted_fhv(_raw(spark, data_dir, "fhv_trips"), _raw(spark, data_dir, "hvfhv_trips"))
+
+
+def _layout_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    database = schema_location(spark, _out(spark, data_dir, "layout"), f"layout_{folder_tag(data_dir)}")
+    return f"{database}.yellow_plain", f"{database}.yellow_by_dropoff_date"
+
+
+def layout_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips as a plain table and partitioned by dropoff date, clustered by vendor."""
+    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
+    plain, partitioned = _layout_tables(spark, data_dir)
+    layout.write_plain(core, plain)
+    layout.write_partitioned_clustered(core, partitioned, "tpep_dropoff_datetime", "dropoff_date")
+    return spark.table(partitioned).select(
+        "VendorID", F.col("tpep_pickup_datetime").cast("timestamp").alias("tpep_pickup_datetime"),
+        F.col("tpep_dropoff_datetime").cast("timestamp").alias("tpep_dropoff_datetime"),
+        "PULocationID", "fare_amount", "total_amount", "dropoff_date")
+
+
+def vendors_in_period(spark: SparkSession, data_dir: str, start: str = "2019-06-01", end: str = "2019-06-30") -> DataFrame:
+    """Distinct yellow vendors with a pickup dated in the range."""
+    return layout.vendors_in_period(_raw(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", start, end)
+
+
+def vendor_trips_in_period(spark: SparkSession, data_dir: str, vendor: int = 1, start: str = "2019-06-01",
+                           end: str = "2020-12-31") -> DataFrame:
+    """One vendor's yellow trips over a pickup date range, on a table partitioned by pickup
+    date and clustered by vendor (the filter prunes partitions and row groups)."""
+    configure(spark)
+    database = schema_location(spark, _out(spark, data_dir, "layout"), f"layout_{folder_tag(data_dir)}")
+    table = f"{database}.yellow_by_pickup_date"
+    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
+    layout.write_partitioned_clustered(core, table, "tpep_pickup_datetime", "pickup_date")
+    return layout.vendor_trips_in_period(spark.table(table), "tpep_pickup_datetime", vendor, start, end,
+                                         partition_col="pickup_date")
+
+
+def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per dropoff-date partition of yellow trips, largest first."""
+    dated = layout.with_date_partition(_raw(spark, data_dir, "yellow_trips"), "tpep_dropoff_datetime", "dropoff_date")
+    return layout.partition_row_counts(dated.select("dropoff_date"), "dropoff_date")
+
+
+def dataset_file_stats(spark: SparkSession, data_dir: str, n_files: int = 4) -> DataFrame:
+    """Write yellow trips as ``n_files`` Parquet files and report each file's size and rows."""
+    path = _out(spark, data_dir, "yellow_dataset")
+    write_repartitioned(_raw(spark, data_dir, "yellow_trips"), path, n_files)
+    stats = file_stats(spark.read.parquet(path))
+    return stats.select(F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "file_size", "rows")
+
+
+def load_trips_to_database(spark: SparkSession, data_dir: str, month: str = "2019-10", batch_size: int = 100_000,
+                           url: str | None = None) -> DataFrame:
+    """Replace table green_taxi_<yyyy>_<MM> with one month of green trips, inserted in
+    batches, and read it back through a database query.  Without ``url`` an embedded
+    Derby database in the shared folder stands in for the relational database."""
+    configure(spark)
+    url = url or derby_url(_out(spark, data_dir, "database"))
+    table = f"green_taxi_{month.replace('-', '_')}"
+    rows = _raw(spark, data_dir, "green_trips").where(F.col("source_file").contains(month)).drop("source_file")
+    rows = rows.select(*[F.col(c).cast("timestamp").alias(c) if "datetime" in c else F.col(c) for c in rows.columns])
+    write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size)
+    return read_jdbc(spark, url, f"SELECT * FROM {table}")
