@@ -135,3 +135,15 @@ def file_stats(df: DataFrame) -> DataFrame:
         .groupBy("file_path", "file_size")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def load_seed(spark: SparkSession, path: str, key: str, key_type: str = "bigint") -> DataFrame:
+    """A small lookup CSV with lower-case column names; ``key`` typed, other columns text
+    exactly as written (an empty field is null)."""
+    raw = read_csv_raw(spark, path)
+    return raw.select(
+        *[
+            (F.col(c).cast(key_type) if c.lower() == key.lower() else F.col(c)).alias(c.lower())
+            for c in raw.columns
+        ]
+    )
