@@ -412,3 +412,14 @@ def load_trips_to_database(spark: SparkSession, data_dir: str, month: str = "201
     rows = rows.select(*[F.col(c).cast("timestamp").alias(c) if "datetime" in c else F.col(c) for c in rows.columns])
     write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size)
     return read_jdbc(spark, url, f"SELECT * FROM {table}")
+
+
+def vendors_in_dropoff_period(spark: SparkSession, data_dir: str, start: str = "2021-03-01",
+                              end: str = "2021-03-15") -> DataFrame:
+    """Distinct yellow vendors with a dropoff dated in [start, end], read from the table
+    partitioned by dropoff date so only those dates' partitions are scanned."""
+    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
+    _, partitioned = _layout_tables(spark, data_dir)
+    layout.write_partitioned_clustered(core, partitioned, "tpep_dropoff_datetime", "dropoff_date")
+    return layout.vendors_in_period(spark.table(partitioned), "tpep_dropoff_datetime", start, end,
+                                    partition_col="dropoff_date")
