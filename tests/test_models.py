@@ -140,3 +140,10 @@ def test_quality_report_counts_planted_faults(spark, zones):
         "dropoff_locationid_in_zones": (1, "warn"), "payment_type_accepted": (1, "warn"),
         "revenue_monthly_total_amount_not_null": (1, "fail"),
     }
+
+
+def test_percentile_over_keeps_every_row(spark):
+    from tripyard.operators.relational import percentile_over
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0), (None, 5.0)], "k string, v double")
+    out = sorted(percentile_over(df, ["k"], "v", 0.9, "p90").collect(), key=lambda r: r.v)
+    assert [r.p90 for r in out] == pytest.approx([3.7, 3.7, 3.7, 3.7, 5.0])

@@ -114,3 +114,17 @@ def rank_desc(partition: Sequence[str], measure: str) -> tuple[Column, Column]:
     """Descending rank with gaps, and percent rank, within ``partition``."""
     w = Window.partitionBy(*partition).orderBy(F.col(measure).desc())
     return F.rank().over(w), F.percent_rank().over(w)
+
+
+def percentile_over(df: DataFrame, keys: Sequence[str], col: str, p: float, name: str) -> DataFrame:
+    """Every row with its group's exact percentile of ``col`` in column ``name``.
+
+    The percentile is a grouped aggregate (one small row per group, combined map-side)
+    joined back on the keys, so no group is ever gathered whole into one task as a
+    window over the group would.
+    """
+    (pct,) = exact_percentiles(F.col(col), [p])
+    per_group = df.groupBy(*keys).agg(pct.alias(name))
+    renamed = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], name)
+    cond = [df[k].eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])

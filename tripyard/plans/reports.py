@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.columns import base_id, date_range_filter, days_between, ntz, seconds_between
 from tripyard.operators.relational import bounded_broadcast, rows_at_max, top_k, union_common, with_position
+from tripyard.sources.files import sql_over_view
 
 # Distance bands in miles: an edge value belongs to the lower band.
 DISTANCE_BANDS = [
@@ -172,18 +173,23 @@ LOCATION_REVENUE_PARTS = [
 ]
 
 
-def monthly_location_revenue(green: DataFrame, yellow: DataFrame) -> DataFrame:
-    """Monthly revenue per pickup location id and service from every raw row."""
-    rows = shared_trip_columns(green, yellow)
-    return rows.groupBy(
-        F.col("PULocationID").alias("revenue_zone"),
-        F.date_trunc("month", F.col("pickup_datetime").cast("timestamp")).alias("revenue_month"),
-        "service_type",
-    ).agg(
-        *[F.sum(src).alias(f"revenue_monthly_{name}") for name, src in LOCATION_REVENUE_PARTS],
-        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").alias("avg_monthly_trip_distance"),
-    )
+LOCATION_REVENUE_SQL = """
+SELECT PULocationID AS revenue_zone,
+       date_trunc('MONTH', CAST(pickup_datetime AS TIMESTAMP)) AS revenue_month,
+       service_type,
+       {sums},
+       avg(passenger_count) AS avg_monthly_passenger_count,
+       avg(trip_distance) AS avg_monthly_trip_distance
+FROM {view}
+GROUP BY 1, 2, 3
+"""
+
+
+def monthly_location_revenue(green: DataFrame, yellow: DataFrame, view: str = "trips_data") -> DataFrame:
+    """Monthly revenue per pickup location id and service from every raw row, as Spark
+    SQL over a session view of both services' shared columns."""
+    sums = ",\n       ".join(f"sum({src}) AS revenue_monthly_{name}" for name, src in LOCATION_REVENUE_PARTS)
+    return sql_over_view(shared_trip_columns(green, yellow), view, LOCATION_REVENUE_SQL.format(sums=sums, view=view))
 
 
 def hourly_zone_revenue(trips: DataFrame, pickup: str, since: str) -> DataFrame:

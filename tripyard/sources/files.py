@@ -147,3 +147,9 @@ def load_seed(spark: SparkSession, path: str, key: str, key_type: str = "bigint"
             for c in raw.columns
         ]
     )
+
+
+def sql_over_view(df: DataFrame, name: str, text: str) -> DataFrame:
+    """Register ``df`` as a session view called ``name`` and run Spark SQL over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(text)

@@ -105,7 +105,13 @@ def _ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return msg.decode_delimited(unique)
 
 
-def _run(query_builder, checkpoint: str, trigger: dict | None = None):
+def run_stream(query_builder, checkpoint: str, trigger: dict | None = None):
+    """Start a stream writer with its own checkpoint and wait for it.
+
+    The default ``availableNow`` trigger processes everything available and stops; a
+    ``processingTime`` trigger keeps running until stopped.  A rerun with the same
+    checkpoint resumes after the last committed batch.
+    """
     query = query_builder.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -117,7 +123,7 @@ def stream_vendor_running_count(spark: SparkSession, data_dir: str, trigger: dic
     """Running count of ride messages per vendor; each update re-emits the whole result."""
     counts = windows.running_count(_ride_stream(spark, data_dir), ["vendor_id"])
     out = _dir(spark, data_dir, "vendor_running_count")
-    _run(counts.writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
+    run_stream(counts.writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     return spark.read.parquet(f"{out}/result")
 
@@ -131,7 +137,7 @@ def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str, trigger: di
     """Rides per vendor in 10-minute windows sliding every 5 minutes, without a lateness
     limit (state grows with the number of windows)."""
     out = _dir(spark, data_dir, "vendor_sliding_counts")
-    _run(_sliding(spark, data_dir).writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
+    run_stream(_sliding(spark, data_dir).writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     return spark.read.parquet(f"{out}/result")
 
@@ -150,7 +156,7 @@ def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dic
     compacted topic would.
     """
     out = _dir(spark, data_dir, "ride_counts_topic")
-    _run(_sliding(spark, data_dir).writeStream.outputMode("update")
+    run_stream(_sliding(spark, data_dir).writeStream.outputMode("update")
          .foreachBatch(sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts)),
          f"{out}/checkpoint", trigger)
     log = spark.read.parquet(f"{out}/log/topic=ride_counts")
@@ -179,7 +185,7 @@ def stream_event_copy(spark: SparkSession, data_dir: str, url: str | None = None
     events = msg.decode_events(records.withWatermark("timestamp", REDELIVERY_DELAY)
                                .dropDuplicatesWithinWatermark(msg.RECORD_ID)).drop("timestamp")
     out = _dir(spark, data_dir, "event_copy")
-    _run(events.writeStream.foreachBatch(sinks.keyed_insert(url, "events_copy", ["partition", "offset"])),
+    run_stream(events.writeStream.foreachBatch(sinks.keyed_insert(url, "events_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
     return read_jdbc(spark, url, 'SELECT "partition", "offset", "test_data", "event_timestamp" FROM events_copy')
 
@@ -192,7 +198,7 @@ def stream_green_trip_copy(spark: SparkSession, data_dir: str, url: str | None =
     trips = msg.decode_green_trips(records.withWatermark("timestamp", REDELIVERY_DELAY)
                                    .dropDuplicatesWithinWatermark(msg.RECORD_ID)).drop("timestamp")
     out = _dir(spark, data_dir, "green_trip_copy")
-    _run(trips.writeStream.foreachBatch(sinks.keyed_insert(url, "green_trips_copy", ["partition", "offset"])),
+    run_stream(trips.writeStream.foreachBatch(sinks.keyed_insert(url, "green_trips_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
     return read_jdbc(spark, url, "SELECT * FROM green_trips_copy")
 
@@ -206,7 +212,7 @@ def tumbling_event_counts_stream(spark: SparkSession, records: DataFrame, url: s
                                     "event_timestamp", "test_data", "1 minute")
     builder = counts.writeStream.outputMode("update").foreachBatch(
         sinks.keyed_upsert(url, table, ["event_hour", "test_data"]))
-    return _run(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
+    return run_stream(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
 def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +260,7 @@ def route_sessions_stream(records: DataFrame, url: str, table: str, checkpoint:
     sessions = windows.session_stats(trips, ["PULocationID", "DOLocationID"], "event_time", "5 minutes", "trip_distance")
     builder = sessions.writeStream.outputMode("append").foreachBatch(
         sinks.keyed_insert(url, table, ["PULocationID", "DOLocationID", "session_start"]))
-    return _run(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
+    return run_stream(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
 def stream_route_sessions(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
