@@ -244,7 +244,8 @@ def monthly_location_revenue_report(spark: SparkSession, green_path: str, yellow
     """The batch revenue report: read both services from their paths, then write the
     report as one Parquet file at ``output`` or overwrite the warehouse ``table``."""
     configure(spark)
-    report = reports.monthly_location_revenue(spark.read.parquet(green_path), spark.read.parquet(yellow_path))
+    view = f"trips_data_{folder_tag(green_path + '|' + yellow_path)}"
+    report = reports.monthly_location_revenue(spark.read.parquet(green_path), spark.read.parquet(yellow_path), view)
     if table is not None:
         report.write.mode("overwrite").saveAsTable(table)
         return spark.table(table)

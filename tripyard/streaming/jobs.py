@@ -23,12 +23,15 @@ from tripyard.streaming import messages as msg
 from tripyard.streaming import sinks, windows
 
 BROKER_ORDER = ["timestamp", "partition", "offset"]
+# Version of the stream state layout: a new version starts from fresh checkpoints and
+# sinks, because a checkpoint cannot be resumed by a query whose logic has changed.
+STATE_VERSION = "v2"
 # Redelivered copies of a record arrive within this delay of the original.
 REDELIVERY_DELAY = "10 minutes"
 
 
 def _dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    return shared_dir(spark, "streams", folder_tag(data_dir), *parts)
+    return shared_dir(spark, "streams", STATE_VERSION, folder_tag(data_dir), *parts)
 
 
 def _topic(spark: SparkSession, data_dir: str, table: str, topic: str | None, stream: bool = False) -> DataFrame:
@@ -166,7 +169,7 @@ def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dic
 
 def stream_distinct_vendors(spark: SparkSession, data_dir: str, query_name: str | None = None) -> DataFrame:
     """Distinct vendors seen in the ride stream, as a live in-memory table."""
-    name = query_name or f"distinct_vendors_{folder_tag(data_dir)}"
+    name = query_name or f"distinct_vendors_{STATE_VERSION}_{folder_tag(data_dir)}"
     vendors = _ride_stream(spark, data_dir).where(F.col("vendor_id").isNotNull()).select("vendor_id") \
         .dropDuplicates(["vendor_id"])
     query = vendors.writeStream.format("memory").queryName(name).outputMode("append").trigger(availableNow=True).start()
