@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.relational import top_k
+from tripyard.operators.sessions import session_summaries
 from tripyard.plans.warehouse import folder_tag
 from tripyard.session import configure, fresh_dir, shared_dir
 from tripyard.sources.files import read_table, table_path
@@ -251,7 +252,7 @@ def _route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("event_time").isNotNull())
     marked = windows.replay_watermark(trips, "event_time", BROKER_ORDER, 5.0)
     on_time = marked.where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
-    return windows.session_stats(on_time, ["PULocationID", "DOLocationID"], "event_time", "5 minutes", "trip_distance")
+    return session_summaries(on_time, ["PULocationID", "DOLocationID"], "event_time", 300, "trip_distance")
 
 
 def route_sessions_stream(records: DataFrame, url: str, table: str, checkpoint: str, trigger: dict | None = None):
