@@ -402,7 +402,7 @@ def dataset_file_stats(spark: SparkSession, data_dir: str, n_files: int = 4) ->
 
 
 def load_trips_to_database(spark: SparkSession, data_dir: str, month: str = "2019-10", batch_size: int = 100_000,
-                           url: str | None = None) -> DataFrame:
+                           url: str | None = None, connections: int = 8) -> DataFrame:
     """Replace table green_taxi_<yyyy>_<MM> with one month of green trips, inserted in
     batches, and read it back through a database query.  Without ``url`` an embedded
     Derby database in the shared folder stands in for the relational database."""
@@ -411,7 +411,7 @@ def load_trips_to_database(spark: SparkSession, data_dir: str, month: str = "201
     table = f"green_taxi_{month.replace('-', '_')}"
     rows = _raw(spark, data_dir, "green_trips").where(F.col("source_file").contains(month)).drop("source_file")
     rows = rows.select(*[F.col(c).cast("timestamp").alias(c) if "datetime" in c else F.col(c) for c in rows.columns])
-    write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size)
+    write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size, num_partitions=connections)
     return read_jdbc(spark, url, f"SELECT * FROM {table}")
 
 
