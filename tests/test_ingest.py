@@ -73,8 +73,8 @@ def test_csv_conversion_writes_n_files_and_replaces_month(spark, scratch):
     assert back.count() == 40 and back.select("source_month").distinct().first()[0] == "2019-10"
 
 
-def test_partitioned_layout_prunes_and_matches_plain(spark, medium_dir):
-    trips = spark.read.parquet(f"{medium_dir}/yellow_trips.parquet")
+def test_partitioned_layout_prunes_and_matches_plain(spark, small_dir):
+    trips = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
     db = schema_location(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "layout_test")
     layout.write_partitioned_clustered(trips, f"{db}.by_pickup", "tpep_pickup_datetime", "pickup_date")
     table = spark.table(f"{db}.by_pickup")

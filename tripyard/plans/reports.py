@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import base_id, date_range_filter, days_between, ntz, seconds_between
+from tripyard.functions.columns import (
+    base_id,
+    date_range_filter,
+    days_between,
+    ntz,
+    parse_timestamp,
+    seconds_between,
+)
 from tripyard.operators.relational import bounded_broadcast, rows_at_max, top_k, union_common, with_position
 from tripyard.sources.files import sql_over_view
 
@@ -124,8 +131,6 @@ def monthly_trips_all_services(yellow: DataFrame, green: DataFrame, fhv: DataFra
 
     The services are unioned on three columns and aggregated once.
     """
-    from tripyard.functions.columns import parse_timestamp
-
     parts = [
         yellow.select(F.lit("yellow").alias("service"), F.col("tpep_pickup_datetime").cast("timestamp").alias("t"),
                       F.col("trip_distance").alias("d")),

@@ -17,7 +17,7 @@ from tripyard.operators import quality
 from tripyard.plans import facts as facts_mod
 from tripyard.plans import marts, staging
 from tripyard.session import configure, ensure_checkpoint_dir, shared_dir
-from tripyard.sinks.files import publish_table, publish_view, schema_location, view_name
+from tripyard.sinks.files import publish_table, publish_view, schema_location
 from tripyard.sources.files import read_table
 
 
@@ -143,6 +143,3 @@ class Warehouse:
             green.unpersist()
             yellow.unpersist()
         return spark.createDataFrame(report, "model string, layer string, kind string, rows bigint")
-
-    def view(self, schema: str, model: str) -> DataFrame:
-        return self.spark.table(view_name(schema, model))
