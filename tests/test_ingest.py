@@ -83,3 +83,15 @@ def test_partitioned_layout_prunes_and_matches_plain(spark, small_dir):
     assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
     plan = a._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
+
+
+def test_materialize_routes_layers(spark):
+    from tripyard.sinks.files import materialize
+    target = schema_location(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "materialize_core")
+    df = spark.createDataFrame([(1,)], "x int")
+    assert materialize(df, "facts", "table", "core", target, "stage").count() == 1
+    assert spark.catalog.tableExists(f"{target}.facts")
+    assert materialize(df, "stg", "view", "staging", target, "stage").count() == 1
+    assert spark.catalog.tableExists("stage_stg")
+    with pytest.raises(ValueError):
+        materialize(df, "x", "index", "core", target)

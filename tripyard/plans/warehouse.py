@@ -17,7 +17,7 @@ from tripyard.operators import quality
 from tripyard.plans import facts as facts_mod
 from tripyard.plans import marts, staging
 from tripyard.session import configure, ensure_checkpoint_dir, shared_dir
-from tripyard.sinks.files import publish_table, publish_view, schema_location
+from tripyard.sinks.files import materialize, publish_view, schema_location
 from tripyard.sources.files import read_table
 
 
@@ -75,11 +75,10 @@ class Warehouse:
         return f"{self.core}.{model}"
 
     def publish_core(self, model: str, df: DataFrame) -> DataFrame:
-        publish_table(df, self.table_name(model))
-        return self.spark.table(self.table_name(model))
+        return materialize(df, model, "table", "core", self.core, self.stage)
 
     def publish_staging(self, model: str, df: DataFrame) -> DataFrame:
-        return self.spark.table(publish_view(df, self.stage, model))
+        return materialize(df, model, "view", "staging", self.core, self.stage)
 
     def publish_revenue_mart(self, facts: DataFrame) -> DataFrame:
         """Publish the monthly zone revenue mart unless its error check fails.

@@ -109,3 +109,18 @@ def publish_report(df: DataFrame, table: str, fmt: str = "parquet") -> str:
 def partition_filter_column(ts_col: str, name: str):
     """The stored partition column for a timestamp: its calendar date."""
     return F.to_date(F.col(ts_col)).alias(name)
+
+
+def materialize(df: DataFrame, model: str, kind: str, layer: str, target: str, staging: str | None = None) -> DataFrame:
+    """Publish a model as a ``table`` or ``view``.
+
+    Core models go to the ``target`` schema; every other layer goes to ``staging``,
+    which defaults to the target.  Returns the published model.
+    """
+    schema = target if layer == "core" or staging is None else staging
+    spark = df.sparkSession
+    if kind == "table":
+        return spark.table(publish_table(df, f"{schema}.{model}"))
+    if kind == "view":
+        return spark.table(publish_view(df, schema, model))
+    raise ValueError(f"unknown kind {kind!r}")

@@ -211,14 +211,25 @@ def tumbling_event_counts_stream(spark: SparkSession, records: DataFrame, url: s
                                  checkpoint: str, trigger: dict | None = None):
     """The live job: events per one-minute window and test value with a 1-second
     watermark, upserted into a table keyed on (event_hour, test_data) every trigger."""
-    events = msg.decode_events(records).where(F.col("event_timestamp").isNotNull())
-    counts = windows.tumbling_count(events.withWatermark("event_timestamp", "1 second"),
-                                    "event_timestamp", "test_data", "1 minute")
+    decoded = msg.decode_events(records).where(F.col("event_timestamp").isNotNull())
+    events = windows.with_event_time(decoded, "event_timestamp", F.col("event_timestamp"), "1 second")
+    counts = windows.tumbling_count(events, "event_timestamp", "test_data", "1 minute")
     builder = counts.writeStream.outputMode("update").foreachBatch(
         sinks.keyed_upsert(url, table, ["event_hour", "test_data"]))
     return run_stream(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
+def dropped_by_watermark(query) -> int:
+    """Rows a finished or running stream dropped for arriving behind its watermark,
+    summed over the progress reports Spark keeps for the query."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total
+
+
 def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     records = msg.distinct_records(_topic(spark, data_dir, "event_messages", None))
     events = msg.decode_events(records).where(F.col("event_timestamp").isNotNull())
