@@ -39,13 +39,21 @@ def null_last_key(cols: Iterable[str | Column]) -> Column:
 def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` ascending, nulls last.
 
-    Written as ``min_by`` in a grouped aggregate rather than ``row_number`` over a
+    Written as a grouped ``min`` over one struct rather than ``row_number`` over a
     window, so duplicates are combined map-side before the shuffle and a key holding a
-    large share of rows is reduced in every task instead of sorted in one.
+    large share of rows is reduced in every task instead of sorted in one.  The struct
+    holds a null flag and the value of each ordering column, then the remaining
+    columns, so the minimum is the survivor itself and no second copy of the row is
+    carried in the aggregation buffer.
     """
-    others = [c for c in df.columns if c not in keys]
-    survivor = F.min_by(F.struct(*[F.col(c) for c in others]), null_last_key(order))
-    return df.groupBy(*keys).agg(survivor.alias("_row")).select(*keys, "_row.*").select(*df.columns)
+    others = [c for c in df.columns if c not in keys and c not in order]
+    fields = []
+    for i, c in enumerate(order):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
+    fields += [F.col(c).alias(c) for c in others]
+    first = F.min(F.struct(*fields)).alias("_row")
+    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order) + others]) \
+        .select(*df.columns)
 
 
 def join_lookup(
