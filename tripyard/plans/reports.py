@@ -19,7 +19,14 @@ from tripyard.functions.columns import (
     parse_timestamp,
     seconds_between,
 )
-from tripyard.operators.relational import bounded_broadcast, rows_at_max, top_k, union_common, with_position
+from tripyard.operators.relational import (
+    bounded_broadcast,
+    join_lookup,
+    rows_at_max,
+    top_k,
+    union_common,
+    with_position,
+)
 from tripyard.sources.files import sql_over_view
 
 # Distance bands in miles: an edge value belongs to the lower band.
@@ -249,8 +256,8 @@ def least_frequent_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     counts = trips.where(F.col("PULocationID").isNotNull()).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("trips"))
     rarest = counts.agg(F.min(F.struct("trips", "PULocationID")).alias("r")).select("r.PULocationID", "r.trips") \
         .where(F.col("PULocationID").isNotNull())
-    names = bounded_broadcast(zones.select(F.col("locationid").alias("_zid"), "zone"))
-    return rarest.join(names, F.col("PULocationID") == F.col("_zid"), "left").select("PULocationID", "trips", "zone")
+    return join_lookup(rarest, zones, "PULocationID", "locationid", {"zone": "zone"}, how="left").select(
+        "PULocationID", "trips", "zone")
 
 
 def hvfhv_base_ids(hvfhv: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripyard.sources.files import ensure_database
 
@@ -106,11 +105,6 @@ def publish_report(df: DataFrame, table: str, fmt: str = "parquet") -> str:
     return table
 
 
-def partition_filter_column(ts_col: str, name: str):
-    """The stored partition column for a timestamp: its calendar date."""
-    return F.to_date(F.col(ts_col)).alias(name)
-
-
 def materialize(df: DataFrame, model: str, kind: str, layer: str, target: str, staging: str | None = None) -> DataFrame:
     """Publish a model as a ``table`` or ``view``.
 
