@@ -36,10 +36,15 @@ def test_base_id_matches_python_rule(spark):
 
 
 def test_base_id_python_udf_agrees(spark):
-    udf = F.udf(base_id_reference, "string", useArrow=True)
+    from tripyard.functions.udfs import base_id_rule, base_id_udf, register
+
     df = spark.range(0, 3000).select(F.format_string("B%05d", "id").alias("b"))
-    diff = df.where(~C.base_id("b").eqNullSafe(udf("b"))).count()
+    diff = df.where(~C.base_id("b").eqNullSafe(base_id_udf("b"))).count()
     assert diff == 0
+    values = ["B02884", None, " B01234", "UNKNOWN", "B", "B00000"]
+    assert [base_id_rule(v) for v in values] == [base_id_reference(v) for v in values]
+    register(spark)
+    assert spark.sql("SELECT base_id('B05000') AS b").first().b == "e/1388"
 
 
 def test_surrogate_key_hashes_vendor_and_microsecond_time(spark):
