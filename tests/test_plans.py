@@ -22,7 +22,8 @@ def test_facts_broadcast_zones_and_stay_in_jvm(spark, medium_dir):
 def test_dedupe_combines_map_side(spark, medium_dir):
     staged = staging.stage_trips(read_table(spark, medium_dir, "green_trips"), "green")
     p = plan(staged)
-    assert "partial_min_by" in p and "Window" not in p
+    assert "partial_min(" in p and "Window" not in p
+    assert p.index("partial_min(") > p.index("Exchange hashpartitioning")
 
 
 def test_period_filter_reaches_parquet(spark, medium_dir):
