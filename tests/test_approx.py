@@ -37,3 +37,20 @@ def test_approx_distinct_within_five_percent(spark, medium_dir):
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n, (k, got[k], n)
+
+
+def test_approx_route_p90_within_rank_error(spark, medium_dir):
+    from tripyard.plans.marts import with_trip_duration
+
+    approx = {(r.pickup_year, r.pickup_month, r.pickup_locationid, r.dropoff_locationid): r.trip_duration_p90
+              for r in jobs.approx_route_duration_p90(spark, medium_dir).collect()}
+    groups = {}
+    for r in with_trip_duration(jobs.Warehouse(spark, medium_dir).fhv_facts()).collect():
+        key = (r.pickup_year, r.pickup_month, r.pickup_locationid, r.dropoff_locationid)
+        groups.setdefault(key, []).append(float(r.trip_duration))
+    assert approx.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        lo, hi = math.floor(0.89 * (n - 1)), min(n - 1, math.ceil(0.91 * (n - 1)))
+        assert approx[key] in values and values[lo] <= approx[key] <= values[hi], key
