@@ -38,3 +38,11 @@ def test_projection_prunes_columns(spark, medium_dir):
     yellow = read_table(spark, medium_dir, "yellow_trips")
     p = plan(reports.distinct_pickup_locations(yellow))
     assert "ReadSchema: struct<PULocationID:int>" in p
+
+
+def test_staging_reads_only_columns_it_keeps(spark, medium_dir):
+    for table, service in (("green_trips", "green"), ("yellow_trips", "yellow")):
+        p = plan(staging.stage_trips(read_table(spark, medium_dir, table), service))
+        read_schema = p[p.index("ReadSchema: "):].split("\n")[0]
+        assert "source_file" not in read_schema and "congestion_surcharge" not in read_schema
+        assert "payment_type" in read_schema and "total_amount" in read_schema

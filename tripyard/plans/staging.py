@@ -25,6 +25,10 @@ STAGED_COLUMNS = [
 
 MONEY_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount"]
 
+# Raw columns both taxi services carry into the staged rows.
+RAW_STAGED_COLUMNS = ["RatecodeID", "PULocationID", "DOLocationID", "store_and_fwd_flag", "passenger_count",
+                      "trip_distance", *MONEY_COLUMNS, "payment_type"]
+
 TIME_COLUMNS = {"green": ("lpep_pickup_datetime", "lpep_dropoff_datetime"),
                 "yellow": ("tpep_pickup_datetime", "tpep_dropoff_datetime")}
 
@@ -40,9 +44,14 @@ def stage_trips(raw: DataFrame, service: str, dev_limit: int | None = None) -> D
     service reports an e-hail fee.
     """
     pickup, dropoff = TIME_COLUMNS[service]
-    with_vendor = raw.where(F.col("VendorID").isNotNull())
+    keys = ["VendorID", pickup]
     order = [dropoff] + [c for c in raw.columns if c not in ("VendorID", pickup, dropoff)]
-    trips = dedupe_first(with_vendor, ["VendorID", pickup], order)
+    # Rows that tie on every column up to the last one staged give the same staged row,
+    # so the ordering stops there and unused trailing columns never reach the shuffle.
+    used = set(RAW_STAGED_COLUMNS) | ({"trip_type"} if service == "green" else set())
+    order = order[: max(i for i, c in enumerate(order) if c in used) + 1]
+    with_vendor = raw.where(F.col("VendorID").isNotNull()).select(*keys, *order)
+    trips = dedupe_first(with_vendor, keys, order)
     trip_type = F.col("trip_type").cast("bigint") if service == "green" else F.lit(1).cast("bigint")
     staged = trips.select(
         surrogate_key(F.col("VendorID"), timestamp_text(pickup)).alias("tripid"),
