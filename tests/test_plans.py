@@ -41,6 +41,7 @@ def test_projection_prunes_columns(spark, medium_dir):
 
 
 def test_staging_reads_only_columns_it_keeps(spark, medium_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     for table, service in (("green_trips", "green"), ("yellow_trips", "yellow")):
         p = plan(staging.stage_trips(read_table(spark, medium_dir, table), service))
         read_schema = p[p.index("ReadSchema: "):].split("\n")[0]
