@@ -61,3 +61,27 @@ def test_sessions_agree_with_session_window(spark):
     a = {(r.session_start, r.session_end, r.trip_count) for r in session_summaries(df, keys, "t", 300, "d", 3).collect()}
     b = {(r.session_start, r.session_end, r.trip_count) for r in session_stats(df, keys, "t", "5 minutes", "d").collect()}
     assert a == b
+
+
+def test_session_spanning_many_ranges_and_batches(spark):
+    # One dense session of the hot key crosses every range, so some ranges hold a single
+    # fragment that is both their first and their last; small Arrow batches make the open
+    # fragment carry across batches too.
+    rng = random.Random(11)
+    rows = [(7, 8, BASE + dt.timedelta(seconds=10 * i), 1.0) for i in range(3000)]
+    rows += [(7, 8, BASE + dt.timedelta(days=2, seconds=rng.randint(0, 50_000)), None) for _ in range(500)]
+    rows += [(rng.randint(1, 3), rng.randint(1, 3), BASE + dt.timedelta(seconds=rng.randint(0, 90_000)), 2.0)
+             for _ in range(500)]
+    df = spark.createDataFrame(rows, "PULocationID int, DOLocationID int, t timestamp, d double")
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
+    try:
+        got = session_summaries(df, ["PULocationID", "DOLocationID"], "t", 300, "d", num_ranges=23).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    want = loop_sessions(rows, 300)
+    assert len(got) == len(want)
+    for r in got:
+        end, n, total = want[((r.PULocationID, r.DOLocationID), r.session_start)]
+        assert r.session_end == end and r.trip_count == n
+        assert (total is None and r.total_trip_distance is None) or math.isclose(total, r.total_trip_distance)

@@ -3,8 +3,9 @@
 Spark's ``session_window`` aggregation shuffles every event of a key to one task before
 merging sessions.  Here events are range-partitioned on (keys, time) instead, so a busy
 key spans many tasks.  Each task cuts its ordered slice into session fragments and
-emits one summary row per fragment; fragments that touch across a range boundary are
-then merged in a second, much smaller pass.
+emits one summary row per fragment.  Only the first and the last fragment of a range
+can continue across a range boundary, so only those (at most two per range) are merged
+by key in a second pass; every other fragment is already a whole session.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
 
 # Python workers need this module's task code; ship it with the task (by value) so
 # executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FRAGMENT_FIELDS = ["_start", "_last", "_count", "_vsum", "_vcnt"]
+FRAGMENT_FIELDS = ["_start", "_last", "_count", "_vsum", "_vcnt", "_edge"]
 
 
 def _same_key(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
@@ -38,10 +39,26 @@ def _same_key(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
 
 
 def _fragments(keys: Sequence[str], gap_us: int):
-    """Cut each ordered partition into fragments, carrying the open one across batches."""
+    """Cut each ordered partition into fragments, carrying the open one across batches.
+
+    The partition's first and last fragments are flagged ``_edge``: they may continue a
+    session that a neighbouring range started or ends.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry = None
+        first_pending = True
+
+        def flagged(frame: pd.DataFrame, last: bool = False) -> pd.DataFrame:
+            nonlocal first_pending
+            frame = frame.reset_index(drop=True)
+            edge = np.zeros(len(frame), dtype=bool)
+            if len(frame):
+                edge[0] |= first_pending
+                edge[-1] |= last
+                first_pending = False
+            return frame.assign(_edge=edge)
+
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -67,12 +84,12 @@ def _fragments(keys: Sequence[str], gap_us: int):
                     for c in ("_count", "_vsum", "_vcnt"):
                         out.loc[0, c] = out[c].iloc[0] + carry[c].iloc[0]
                 else:
-                    yield carry
+                    yield flagged(carry)
             carry = out.iloc[-1:].reset_index(drop=True)
             if len(out) > 1:
-                yield out.iloc[:-1]
+                yield flagged(out.iloc[:-1])
         if carry is not None:
-            yield carry
+            yield flagged(carry, last=True)
 
     return cut
 
@@ -100,12 +117,15 @@ def session_summaries(
     key_fields = [f for f in events.schema.fields if f.name in keys]
     schema = StructType(key_fields + [StructField("_start", LongType()), StructField("_last", LongType()),
                                       StructField("_count", LongType()), StructField("_vsum", DoubleType()),
-                                      StructField("_vcnt", LongType())])
+                                      StructField("_vcnt", LongType()), StructField("_edge", BooleanType())])
     fragments = ranged.mapInPandas(_fragments(keys, gap_us), schema)
-    w = Window.partitionBy(*keys).orderBy("_start")
+    # Edge fragments meet per key; any other fragment is alone in its group, since a key
+    # never has two fragments starting at the same time.
+    fragments = fragments.withColumn("_grp", F.when(~F.col("_edge"), F.col("_start")))
+    w = Window.partitionBy(*keys, "_grp").orderBy("_start")
     new_session = F.coalesce(F.col("_start") - F.lag("_last").over(w) > gap_us, F.lit(True))
     numbered = fragments.withColumn("_sid", F.sum(new_session.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = numbered.groupBy(*keys, "_sid").agg(
+    merged = numbered.groupBy(*keys, "_grp", "_sid").agg(
         F.min("_start").alias("_start"), F.max("_last").alias("_last"), F.sum("_count").alias("trip_count"),
         F.sum("_vsum").alias("_vsum"), F.sum("_vcnt").alias("_vcnt"))
     return merged.select(
