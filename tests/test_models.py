@@ -147,3 +147,34 @@ def test_percentile_over_keeps_every_row(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 4.0), (None, 5.0)], "k string, v double")
     out = sorted(percentile_over(df, ["k"], "v", 0.9, "p90").collect(), key=lambda r: r.v)
     assert [r.p90 for r in out] == pytest.approx([3.7, 3.7, 3.7, 3.7, 5.0])
+
+
+def test_staging_survivor_with_a_key_holding_a_third_of_rows(spark):
+    import random
+    rng = random.Random(5)
+    rows = []
+    for i in range(900):
+        hot = i % 3 == 0
+        pickup = T0 if hot else T0 + dt.timedelta(seconds=i)
+        drop = None if rng.random() < 0.1 else T0 + dt.timedelta(minutes=rng.randint(1, 30))
+        rows.append(green_row(lpep_pickup_datetime=pickup, lpep_dropoff_datetime=drop,
+                              fare_amount=float(rng.randint(1, 40)), tip_amount=rng.choice([None, 1.0, 2.0])))
+    rng.shuffle(rows)
+    out = staging.stage_trips(green_df(spark, rows).repartition(12), "green")
+    got = {r.pickup_datetime: r for r in out.collect()}
+    assert len(got) == 601
+    hot_rows = [r for r in rows if r[1] == T0]
+
+    def nulls_last(v):
+        return (v is None, v if v is not None else 0)
+
+    names = [f.name for f in green_df(spark, rows[:1]).schema.fields]
+    order = [names.index(c) for c in names if c not in ("VendorID", "lpep_pickup_datetime")]
+    order.remove(names.index("lpep_dropoff_datetime"))
+    order.insert(0, names.index("lpep_dropoff_datetime"))
+    best = min(hot_rows, key=lambda r: tuple(nulls_last(r[i]) for i in order))
+    survivor = got[T0]
+    assert survivor.dropoff_datetime == best[2]
+    assert survivor.fare_amount == Decimal(str(best[names.index("fare_amount")])).quantize(Decimal("0.01"))
+    assert survivor.tip_amount == (None if best[names.index("tip_amount")] is None
+                                   else Decimal(str(best[names.index("tip_amount")])).quantize(Decimal("0.01")))
