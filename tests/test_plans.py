@@ -47,3 +47,24 @@ def test_staging_reads_only_columns_it_keeps(spark, medium_dir):
         read_schema = p[p.index("ReadSchema: "):].split("\n")[0]
         assert "source_file" not in read_schema and "congestion_surcharge" not in read_schema
         assert "payment_type" in read_schema and "total_amount" in read_schema
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from tripyard.operators.relational import bounded_broadcast
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(1000).withColumnRenamed("id", "k")
+        dim = spark.createDataFrame([(i, "z" * 50) for i in range(20)], "k bigint, name string")
+
+        def joined(d):
+            return plan(facts.join(d, "k"))
+
+        assert "BroadcastHashJoin" in joined(bounded_broadcast(dim))
+        assert "BroadcastHashJoin" not in joined(bounded_broadcast(dim, max_rows=19))
+        # 20 rows of 8 + 50 bytes is 1160 bytes
+        assert "BroadcastHashJoin" in joined(bounded_broadcast(dim, max_bytes=1160))
+        assert "BroadcastHashJoin" not in joined(bounded_broadcast(dim, max_bytes=1159))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -1,7 +1,7 @@
 """Relational operators shared by the models and reports.
 
 Each is a short composition of DataFrame operations chosen for the plan it produces:
-aggregates that combine map-side before the shuffle, broadcast joins only behind a row
+aggregates that combine map-side before the shuffle, broadcast joins only behind a size
 bound, and ordered results that sort only what was already reduced.
 """
 
@@ -11,18 +11,43 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension we are willing to copy to every executor.
+# Largest dimension we are willing to copy to every executor: rows, and bytes of values.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
+# Bytes per value of fixed-width types; text, binary and nested values are measured.
+FIXED_WIDTHS = {
+    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4, T.FloatType: 4,
+    T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.DecimalType: 16,
+}
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for a broadcast join only when it provably has at most ``max_rows`` rows.
 
-    The row count is checked with a ``limit`` so a large table costs one small job; above
-    the bound the join is left to Spark (sort-merge, or AQE's runtime choice).
+def _value_bytes(field: T.StructField) -> Column:
+    width = FIXED_WIDTHS.get(type(field.dataType))
+    if width is not None:
+        return F.lit(width)
+    col = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(col), F.lit(0))
+    return F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``dim`` for a broadcast join only when it provably has at most ``max_rows``
+    rows and ``max_bytes`` bytes of values.
+
+    Both are measured in one job over ``limit(max_rows + 1)``, so a large table costs one
+    small job; above either bound the join is left to Spark (sort-merge, or AQE's
+    runtime choice).
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
+    sized = dim.limit(max_rows + 1).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(sum((_value_bytes(f) for f in dim.schema.fields), F.lit(0)).cast("bigint")).alias("bytes"),
+    ).first()
+    if sized["rows"] <= max_rows and (sized["bytes"] or 0) <= max_bytes:
         return F.broadcast(dim)
     return dim
 
