@@ -85,6 +85,29 @@ def test_partitioned_layout_prunes_and_matches_plain(spark, small_dir):
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
 
 
+def test_scan_footprint_counts_the_files_a_pruned_scan_opens(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    trips = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    db = schema_location(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "footprint_test")
+    layout.write_partitioned_clustered(trips, f"{db}.by_dropoff", "tpep_dropoff_datetime", "dropoff_date")
+    table = spark.table(f"{db}.by_dropoff")
+    in_range = F.col("dropoff_date").between(dt.date(2021, 3, 1), dt.date(2021, 3, 15))
+    whole = layout.scan_footprint(table, "all").first()
+    pruned = layout.scan_footprint(table, "range", in_range).first()
+
+    def local(path):
+        return path[len("file:"):] if path.startswith("file:") else path
+
+    files = [local(f) for f in table.inputFiles()]
+    wanted = [f for f in files if "2021-03-01" <= f.split("dropoff_date=")[1][:10] <= "2021-03-15"]
+    assert (whole.files, whole.bytes) == (len(files), sum(os.path.getsize(f) for f in files))
+    assert whole.rows == trips.count()
+    assert pruned.files == len(wanted) and pruned.bytes == sum(os.path.getsize(f) for f in wanted)
+    assert pruned.rows == sum(pq.ParquetFile(f).metadata.num_rows for f in wanted)
+    assert 0 < pruned.bytes < whole.bytes
+
+
 def test_materialize_routes_layers(spark):
     from tripyard.sinks.files import materialize
     target = schema_location(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "materialize_core")

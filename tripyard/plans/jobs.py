@@ -369,6 +369,17 @@ def layout_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
         "PULocationID", "fare_amount", "total_amount", "dropoff_date")
 
 
+def layout_scan_footprint(spark: SparkSession, data_dir: str, start: str = "2021-03-01",
+                          end: str = "2021-03-15") -> DataFrame:
+    """Files, bytes and rows that a dropoff-date range query opens on the plain yellow table
+    and on the table partitioned by dropoff date: what partition pruning saves."""
+    layout_trips_by_date(spark, data_dir)
+    plain, partitioned = _layout_tables(spark, data_dir)
+    in_range = F.col("dropoff_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    return layout.scan_footprint(spark.table(plain), "plain").unionByName(
+        layout.scan_footprint(spark.table(partitioned), "partitioned_by_dropoff_date", in_range))
+
+
 def vendors_in_period(spark: SparkSession, data_dir: str, start: str = "2019-06-01", end: str = "2019-06-30") -> DataFrame:
     """Distinct yellow vendors with a pickup dated in the range."""
     return layout.vendors_in_period(_raw(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", start, end)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import date_range_filter
@@ -65,3 +65,22 @@ def partition_row_counts(table: DataFrame, partition_col: str) -> DataFrame:
     counts = table.groupBy(partition_col).agg(F.count(F.lit(1)).alias("trips"))
     ranked = with_position(counts, [F.col("trips").desc(), F.col(partition_col).asc_nulls_first()])
     return ranked.select("position", partition_col, "trips")
+
+
+def scan_footprint(table: DataFrame, layout: str, partition_filter: Column | None = None) -> DataFrame:
+    """Files, bytes and rows a scan of ``table`` opens, one row labelled ``layout``.
+
+    ``partition_filter`` may only test partition columns: it prunes whole folders, and
+    every file left is opened.  The file of each row comes from the ``_metadata``
+    column; grouping by file combines map-side, so the shuffle carries one row per file
+    per task, and no data column is read.
+    """
+    scoped = table.where(partition_filter) if partition_filter is not None else table
+    per_file = scoped.groupBy(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("file_size")
+    ).agg(F.count(F.lit(1)).alias("rows"))
+    return per_file.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.coalesce(F.sum("file_size"), F.lit(0)).cast("bigint").alias("bytes"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+    ).select(F.lit(layout).alias("layout"), "files", "bytes", "rows")
