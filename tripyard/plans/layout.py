@@ -31,10 +31,13 @@ def write_partitioned_clustered(
     """Write ``df`` partitioned by the date of ``ts`` and sorted by ``cluster_by`` in each file.
 
     Range partitioning on (date, cluster keys, ts) gives each task a contiguous slice, so
-    a task writes few files, and a busy day is split across tasks by its timestamps.
+    a task writes few files, and a busy day is split across tasks by its timestamps.  The
+    number of ranges is fixed at the session's shuffle partitions: adaptive coalescing
+    would otherwise fold a small table into one task that opens every date's file in turn.
     """
     dated = with_date_partition(df, ts, date_col)
-    ranged = dated.repartitionByRange(F.col(date_col), *[F.col(c) for c in cluster_by], F.col(ts))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = dated.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in cluster_by], F.col(ts))
     return publish_table(ranged, table, partition_by=[date_col], sort_within=list(cluster_by))
 
 
