@@ -68,3 +68,19 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
         assert "BroadcastHashJoin" not in joined(bounded_broadcast(dim, max_bytes=1159))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_broadcast_measure_handles_nested_and_null_values(spark):
+    from tripyard.operators.relational import bounded_broadcast
+
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        dim = spark.createDataFrame([(1, None, ["a", "b"], {"x": 1.0}), (2, "n", None, None)],
+                                    "k bigint, name string, tags array<string>, attrs map<string,double>")
+        p = plan(spark.range(10).withColumnRenamed("id", "k").join(bounded_broadcast(dim), "k"))
+        assert "BroadcastHashJoin" in p
+        assert "BroadcastHashJoin" not in plan(
+            spark.range(10).withColumnRenamed("id", "k").join(bounded_broadcast(dim, max_bytes=20), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
