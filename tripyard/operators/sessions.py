@@ -24,9 +24,6 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, St
 # executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FRAGMENT_FIELDS = ["_start", "_last", "_count", "_vsum", "_vcnt", "_edge"]
-
-
 def _same_key(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
     """Row-wise key equality where two nulls are equal."""
     same = np.ones(len(a), dtype=bool)
