@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, packing, repeats, simhash
+from tripyard.llm import bpe, language, lines, packing, repeats, simhash
 from tripyard.llm.words import prepare
 from tripyard.session import fresh_dir
 
@@ -20,6 +20,16 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that are no prose of any language the corpus names."""
+    return language.identify(docs, language.train(docs)).where("not rejected").select(*COLUMNS)
+
+
+def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one occurrence of every group of similar lines."""
+    return _measured(lines.dedupe_lines(docs))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies."""
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
@@ -37,6 +47,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("language", drop_unknown_languages),
+    ("repeated lines", drop_repeated_lines),
     ("near duplicates", drop_near_duplicates),
     ("repeated passages", drop_repeated_passages),
     ("packing", pack_sequences),

@@ -14,13 +14,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tripyard.llm.words import split_words
+from tripyard.llm.words import split_words, text_hashes
 
 BLOCK_BYTES = 16 << 20
 WORDS_AT_ONCE = 1 << 19
@@ -80,8 +79,7 @@ def _blocks(batches, buckets: int):
         table = pa.Table.from_batches(held).combine_chunks()
         starts, words = split_words(table["text"].chunk(0))
         coded = words.dictionary_encode()
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        return (task << 32) + number, table["doc_id"].chunk(0), starts, coded.indices.to_numpy(), coded.dictionary, digests % buckets
+        return (task << 32) + number, table["doc_id"].chunk(0), starts, coded.indices.to_numpy(), coded.dictionary, text_hashes(coded.dictionary) % buckets
 
     for batch in batches:
         if batch.num_rows:

@@ -11,11 +11,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.words import slices, split_words
+from tripyard.llm.words import slices, split_words, text_hashes
 
 SEED_WORDS = 8
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -64,8 +63,7 @@ class Passages:
     def __init__(self, texts: pa.Array, window: int):
         self.starts, words = split_words(texts)
         coded = words.dictionary_encode()
-        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        hashes = digests[coded.indices.to_numpy()]
+        hashes = text_hashes(coded.dictionary)[coded.indices.to_numpy()]
         count = np.maximum(np.diff(self.starts) - window + 1, 0)
         self.owner = np.repeat(np.arange(len(count)), count)
         self.place = np.arange(len(self.owner)) - np.repeat(np.cumsum(count) - count, count)

@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.words import slices, split_words
+from tripyard.llm.words import set_bits, slices, split_words
 
 HASH_SEED = 42
-HASHES_AT_ONCE = 1 << 19
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,14 +37,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
 
 def majority_bits(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
     """The 64-bit fingerprint of each text: the bits set in over half of its hashes."""
-    ones = np.zeros((texts, 64), np.int64)
-    for at in range(0, len(hashes), HASHES_AT_ONCE):
-        part, of = hashes[at:at + HASHES_AT_ONCE], owner[at:at + HASHES_AT_ONCE]
-        bits = np.unpackbits(part.astype(">u8").view(np.uint8)).reshape(-1, 64)
-        runs = np.flatnonzero(np.diff(of, prepend=-1))
-        ones[of[runs]] += np.add.reduceat(bits, runs, axis=0, dtype=np.int64)
     total = np.bincount(owner, minlength=texts)
-    return np.packbits(ones * 2 > total[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
+    return np.packbits(set_bits(hashes, owner, texts) * 2 > total[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 3) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 
 from tripyard.session import configure, ensure_checkpoint_dir
@@ -52,6 +53,41 @@ def slices(batches, text_column: str, max_bytes: int = SLICE_BYTES, max_rows: in
             start = stop
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every text."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts.to_numpy(zero_copy_only=False)), np.uint64, len(texts))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order.  Sorting beats the hash table of ``np.unique`` here."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
+LANES = np.uint64(0x0101010101010101)
+LANE_LIMIT = 255
+
+
+def set_bits(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """How many of each text's 64-bit hashes set each bit, highest bit first.
+
+    ``owner`` is the sorted text index of each hash.  Bits are summed eight to a number, in
+    runs short enough that a byte holds the count.
+    """
+    ones = np.zeros((texts, 64), np.int64)
+    if not len(hashes):
+        return ones
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    place = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+    runs = np.flatnonzero(place % LANE_LIMIT == 0)
+    of_text = owner[runs]
+    texts_found, at = np.unique(of_text, return_index=True)
+    for shift in range(8):
+        lanes = np.add.reduceat((hashes >> np.uint64(shift)) & LANES, runs).view(np.uint8).reshape(-1, 8)
+        ones[texts_found, 63 - shift - 8 * np.arange(8)[:, None]] = np.add.reduceat(lanes, at, axis=0, dtype=np.int64).T
+    return ones
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Words (runs without ASCII white space) of all texts, one after another.
 
