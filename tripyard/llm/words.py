@@ -21,12 +21,14 @@ SLICE_ROWS = 1024
 BATCH_SETTINGS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Session settings of the text operators: the library's own, and small Arrow batches
-    so that long texts don't fill a worker's memory."""
+    """Session settings of the text operators: the library's own, small Arrow batches so
+    that long texts don't fill a worker's memory, and removal of shuffle files once a step has
+    ended, since the steps are checkpointed."""
     configure(spark)
     for key, value in BATCH_SETTINGS.items():
         spark.conf.set(key, value)
