@@ -217,7 +217,7 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int =
     lines = named.mapInArrow(lines_of, f"_id {id_type}, _text_key long, number int, line long, s1 long, s2 long").checkpoint()
     groups = connected_components(fuzzy_links(named, lines, "text", least_similarity, max_bits, crowd, chunk))
     places = lines.join(groups, lines.line == groups.node, "left").select("_id", "_text_key", "number", F.coalesce("component", "line").alias("group"))
-    first = places.groupBy("group").agg(F.min(F.struct("_id", "number", "_text_key")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first = places.groupBy("group").agg(F.min(F.struct("_id", "number", "_text_key")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     again = places.join(first, "group").where(F.struct("_id", "number", "_text_key") != F.col("first"))
     gone = again.groupBy("_id", "_text_key").agg(F.collect_set("number").alias("gone"))
     cut = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i))

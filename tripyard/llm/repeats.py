@@ -149,7 +149,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     keys = f"_id {id_type}, _text_key long, seed long"
     seeds = texts.mapInArrow(seeds_of, f"{keys}, stretch long, place int, windows int")
     joined = seeds.groupBy("seed").agg(F.min("_id").alias("lo"), F.max("_id").alias("hi"), (F.min("stretch") < F.max("stretch")).alias("varied"))
-    shared = seeds.join(joined.where("lo < hi").select("seed", "varied"), "seed").checkpoint()
+    joined = joined.where("lo < hi").select("seed", "varied").checkpoint()  # a table of its own, so that Spark can split a join on a common seed
+    shared = seeds.join(joined, "seed").checkpoint()
     earliest = shared.groupBy("seed", "stretch").agg(F.min("_id").alias("earliest"))
     shared = shared.join(earliest, ["seed", "stretch"])
     copies = shared.where("_id > earliest").select("_id", "_text_key", "place", "windows")
@@ -159,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
 
     variants = by_document(shared.where("_id = earliest and varied"))
     windows = texts.join(variants, ["_id", "_text_key"]).mapInArrow(extended, f"{keys}, hash long, place int").checkpoint()
-    firsts = windows.groupBy("seed", "hash").agg(F.min("_id").alias("lo"), F.max("_id").alias("hi")).where("lo < hi")
+    firsts = windows.groupBy("seed", "hash").agg(F.min("_id").alias("lo"), F.max("_id").alias("hi")).where("lo < hi").checkpoint()
     repeated = windows.join(firsts, ["seed", "hash"]).where("_id > lo").select("_id", "_text_key", "place", F.lit(1).alias("windows"))
     spans = by_document(copies.unionByName(repeated))
 
