@@ -97,15 +97,20 @@ def to_framed_avro(schema: StructType, schema_id: int, *cols: Column) -> Column:
 
 
 def from_framed_avro(schema: StructType, col: Column) -> Column:
-    """The record fields of framed Avro bytes as a struct; null bytes give a null struct."""
+    """The record fields of framed Avro bytes as a struct; null bytes give a null
+    struct, and malformed bytes a struct of nulls."""
     kinds = _kinds(schema)
     names = schema.fieldNames()
+    empty = [None] * len(names)
 
     @pandas_udf(schema)
     def decode(messages: pd.Series) -> pd.DataFrame:
         rows = []
         for m in messages.tolist():
-            rows.append(decode_record(kinds, bytes(m))[1] if m is not None else [None] * len(names))
+            try:
+                rows.append(decode_record(kinds, bytes(m))[1] if m is not None else empty)
+            except (struct.error, IndexError, ValueError):
+                rows.append(empty)
         return pd.DataFrame(rows, columns=names)
 
     return F.when(col.isNotNull(), decode(col))

@@ -138,8 +138,9 @@ def parse_timestamp(text: str | Column, fmt: str = TIME_TEXT) -> Column:
 
 
 def from_epoch_millis(c: str | Column) -> Column:
-    """Epoch milliseconds (possibly with a fraction, possibly as text) to a UTC timestamp."""
-    millis = decimal_from_text(c, "decimal(20,3)")
+    """Epoch milliseconds (possibly with a fraction, possibly as text) to a UTC timestamp,
+    cut to the whole millisecond."""
+    millis = decimal_from_text(c, "decimal(38,18)")
     return F.timestamp_millis(F.floor(millis).cast("bigint"))
 
 
@@ -148,6 +149,12 @@ def decimal_from_text(c: str | Column, dtype: str = MONEY) -> Column:
     return F.trim(_col(c).cast("string")).try_cast(dtype)
 
 
+def float_from_text(c: str | Column) -> Column:
+    """Plain or exponent notation to a float; other text, such as ``1.5d``, gives null."""
+    text = F.trim(_col(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"), text.try_cast("float"))
+
+
 def int_from_text(c: str | Column, dtype: str = "int") -> Column:
     """Integer through its decimal value, so ``"1.0"`` gives 1 and ``"x"`` gives null."""
     return F.round(decimal_from_text(c, "decimal(38,6)"), 0).try_cast(dtype)
@@ -184,11 +191,13 @@ def base_id(base_num: str | Column) -> Column:
 
     Drop the first character; the rest must be ASCII digits, read as n.  The prefix is
     ``s/`` when n is a multiple of 7, else ``a/`` when a multiple of 3, else ``e/``;
-    then n in lower-case hexadecimal, at least three digits.  Invalid input gives null.
+    then n in lower-case hexadecimal, at least three digits.  Invalid input gives null, as do
+    numbers of over 36 digits, which no decimal holds.
     """
     rest = F.substring(_col(base_num), 2, 1 << 30)
-    n = F.when(rest.rlike("^[0-9]+$"), rest.try_cast("bigint"))
+    n = F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("decimal(36,0)"))
+    high, low = F.call_function("div", n, F.lit(1 << 60)), (n % (1 << 60)).cast("bigint")
     prefix = F.when(n % 7 == 0, "s/").when(n % 3 == 0, "a/").otherwise("e/")
-    digits = F.lower(F.hex(n))
+    digits = F.lower(F.when(high == 0, F.hex(low)).otherwise(F.concat(F.hex(high), F.lpad(F.hex(low), 15, "0"))))
     padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
     return F.when(n.isNotNull(), F.concat(prefix, padded))

@@ -12,6 +12,7 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Python workers need this module's task code; ship it with the task (by value) so
 # executors do not need the package installed.
@@ -28,13 +29,11 @@ def base_id_rule(base_num: str | None) -> str | None:
     if not (digits.isascii() and digits.isdigit()):
         return None
     n = int(digits)
-    if n >= 1 << 63:
-        return None
     prefix = "s/" if n % 7 == 0 else "a/" if n % 3 == 0 else "e/"
     return f"{prefix}{n:03x}"
 
 
-base_id_udf = F.udf(base_id_rule, "string", useArrow=True)
+base_id_udf = F.udf(base_id_rule, StringType(), useArrow=True)
 
 
 def register(spark: SparkSession) -> None:

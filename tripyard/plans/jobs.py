@@ -146,8 +146,9 @@ def trips_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_trips(spark: SparkSession, data_dir: str, days_back: int | None = None,
-                 as_of: str | None = ARCHIVE_AS_OF) -> DataFrame:
-    """Trip facts of the last ``days_back`` days before ``as_of``, published as a view."""
+                 as_of: str | None = None) -> DataFrame:
+    """Trip facts of the last ``days_back`` days before ``as_of`` (today by default),
+    published as a view."""
     wh = Warehouse(spark, data_dir)
     view = marts.recent_trips(wh.trip_facts(), days_back, as_of)
     return wh.publish_staging("recent_trips", view).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,9 @@ def publish_table(
 ) -> str:
     """Replace a catalog table with ``df``.
 
-    With ``location`` the table's files live at that path (the schema folder by default),
-    so a rerun from a new session replaces them instead of failing on leftover files.
+    Every run writes a new folder below ``location`` (the schema folder by default), and the
+    table switches to it once the write is complete.  A failed write leaves the old table, and
+    results read from an earlier run stay readable.
     ``sort_within`` clusters rows inside each file so min/max statistics let filters
     skip row groups.
     """
@@ -76,14 +78,18 @@ def publish_table(
         db, _, table = name.rpartition(".")
         db_uri = spark.sql(f"DESCRIBE DATABASE {db or 'default'}").where("info_name = 'Location'").first()[1]
         location = f"{db_uri.rstrip('/')}/{table}"
+    location = f"{location.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode("overwrite").format(fmt).option("path", location)
+    writer = out.write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    writer.save(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path=location, source=fmt)
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return name
 
 

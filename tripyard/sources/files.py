@@ -26,6 +26,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def first_file_tag(spark: SparkSession, path: str) -> str:
+    """Short tag of the oldest file of a dataset, which changes when the dataset is replaced
+    but not when files are added."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("modificationTime", "path", "length")
+    first = files.orderBy("modificationTime", "path").limit(1)
+    return first.select(F.substring(F.md5(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))), 1, 12)).first()[0]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table; filters and projections reach the Parquet reader."""
     return spark.read.parquet(table_path(data_dir, name))

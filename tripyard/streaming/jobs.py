@@ -18,7 +18,7 @@ from tripyard.operators.relational import top_k
 from tripyard.operators.sessions import session_summaries
 from tripyard.plans.warehouse import folder_tag
 from tripyard.session import configure, fresh_dir, shared_dir
-from tripyard.sources.files import read_table, table_path
+from tripyard.sources.files import first_file_tag, read_table, table_path
 from tripyard.sources.jdbc import derby_url, execute_statements, read_jdbc, table_exists
 from tripyard.streaming import messages as msg
 from tripyard.streaming import sinks, windows
@@ -26,25 +26,33 @@ from tripyard.streaming import sinks, windows
 BROKER_ORDER = ["timestamp", "partition", "offset"]
 # Version of the stream state layout: a new version starts from fresh checkpoints and
 # sinks, because a checkpoint cannot be resumed by a query whose logic has changed.
-STATE_VERSION = "v2"
-# Redelivered copies of a record arrive within this delay of the original.
-REDELIVERY_DELAY = "10 minutes"
+STATE_VERSION = "v3"
 
 
 def _dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return shared_dir(spark, "streams", STATE_VERSION, folder_tag(data_dir), *parts)
 
 
+def _stream_dir(spark: SparkSession, data_dir: str, table: str, *parts: str) -> str:
+    """Folder of a stream's results and checkpoint, one per version of the topic dump.
+
+    New files added to the dump continue the stream; a replaced dump starts a new one.
+    """
+    return _dir(spark, data_dir, first_file_tag(spark, table_path(data_dir, table)), *parts)
+
+
 def _topic(spark: SparkSession, data_dir: str, table: str, topic: str | None, stream: bool = False) -> DataFrame:
     configure(spark)
     return msg.read_topic_dump(spark, table_path(data_dir, table), topic, stream=stream)
 
 
-def _published(spark: SparkSession, folder: str, topic: str, binary: bool = False) -> DataFrame:
-    out = spark.read.parquet(f"{folder}/topic={topic}")
-    if binary:
-        return out.select("key", "value")
-    return out.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+def _publish(spark: SparkSession, messages: DataFrame, topic: str, servers: str | None, binary: bool = False) -> DataFrame:
+    """Write messages to a topic once and return them: what the log holds, or with a broker,
+    the messages as they were sent."""
+    folder = fresh_dir(spark, "topics")
+    msg.write_messages(messages, topic, servers, folder)
+    out = messages if servers else spark.read.parquet(f"{folder}/topic={topic}")
+    return out.select(*[F.col(c) if binary else F.col(c).cast("string").alias(c) for c in ("key", "value")])
 
 
 # Publishing ------------------------------------------------------------------------
@@ -53,35 +61,27 @@ def publish_rides_delimited(spark: SparkSession, data_dir: str, servers: str | N
     """Every yellow trip as a delimited message keyed by vendor."""
     rides = read_table(configure(spark), data_dir, "yellow_trips")
     messages = msg.encode_delimited(rides, "VendorID", msg.ride_delimited_fields())
-    folder = fresh_dir(spark, "topics")
-    msg.write_messages(messages, "rides_csv", servers, folder)
-    return _published(spark, folder, "rides_csv")
+    return _publish(spark, messages, "rides_csv", servers)
 
 
 def publish_rides_json(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
     """Every yellow trip as JSON keyed by pickup location."""
     rides = read_table(configure(spark), data_dir, "yellow_trips")
-    folder = fresh_dir(spark, "topics")
-    msg.write_messages(msg.encode_json_rides(rides), "rides_json", servers, folder)
-    return _published(spark, folder, "rides_json")
+    return _publish(spark, msg.encode_json_rides(rides), "rides_json", servers)
 
 
 def publish_rides_avro(spark: SparkSession, data_dir: str, key_schema_id: int = 16, value_schema_id: int = 17,
                        servers: str | None = None) -> DataFrame:
     """Five typed yellow ride fields as registry-framed Avro keyed by vendor."""
     rides = read_table(configure(spark), data_dir, "yellow_trips")
-    folder = fresh_dir(spark, "topics")
-    msg.write_messages(msg.encode_avro_rides(rides, key_schema_id, value_schema_id), "rides_avro", servers, folder)
-    return _published(spark, folder, "rides_avro", binary=True)
+    return _publish(spark, msg.encode_avro_rides(rides, key_schema_id, value_schema_id), "rides_avro", servers, binary=True)
 
 
 def publish_green_trips_json(spark: SparkSession, data_dir: str, month: str = "2019-10",
                              servers: str | None = None) -> DataFrame:
     """One month of green trips as unkeyed JSON; the write completes before returning."""
     green = read_table(configure(spark), data_dir, "green_trips").where(F.col("source_file").contains(month))
-    folder = fresh_dir(spark, "topics")
-    msg.write_messages(msg.encode_json_green(green), "green-trips", servers, folder)
-    return _published(spark, folder, "green-trips")
+    return _publish(spark, msg.encode_json_green(green), "green-trips", servers)
 
 
 # Decoding --------------------------------------------------------------------------
@@ -104,9 +104,9 @@ def decode_avro_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------------
 
 def _ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = _topic(spark, data_dir, "ride_messages", "rides_csv", stream=True)
-    unique = records.withWatermark("timestamp", REDELIVERY_DELAY).dropDuplicatesWithinWatermark(msg.RECORD_ID)
-    return msg.decode_delimited(unique)
+    """Every delimited ride once, however late its record arrives.  The state keeps the id of
+    each record, since a copy may come at any time."""
+    return msg.decode_delimited(msg.distinct_records(_topic(spark, data_dir, "ride_messages", "rides_csv", stream=True)))
 
 
 def run_stream(query_builder, checkpoint: str, trigger: dict | None = None):
@@ -126,7 +126,7 @@ def run_stream(query_builder, checkpoint: str, trigger: dict | None = None):
 def stream_vendor_running_count(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Running count of ride messages per vendor; each update re-emits the whole result."""
     counts = windows.running_count(_ride_stream(spark, data_dir), ["vendor_id"])
-    out = _dir(spark, data_dir, "vendor_running_count")
+    out = _stream_dir(spark, data_dir, "ride_messages", "vendor_running_count")
     run_stream(counts.writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     return spark.read.parquet(f"{out}/result")
@@ -140,7 +140,7 @@ def _sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
     """Rides per vendor in 10-minute windows sliding every 5 minutes, without a lateness
     limit (state grows with the number of windows)."""
-    out = _dir(spark, data_dir, "vendor_sliding_counts")
+    out = _stream_dir(spark, data_dir, "ride_messages", "vendor_sliding_counts")
     run_stream(_sliding(spark, data_dir).writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
     return spark.read.parquet(f"{out}/result")
@@ -159,7 +159,7 @@ def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dic
     The returned view of the topic keeps the last message per key and window, as a
     compacted topic would.
     """
-    out = _dir(spark, data_dir, "ride_counts_topic")
+    out = _stream_dir(spark, data_dir, "ride_messages", "ride_counts_topic")
     run_stream(_sliding(spark, data_dir).writeStream.outputMode("update")
          .foreachBatch(sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts)),
          f"{out}/checkpoint", trigger)
@@ -178,17 +178,16 @@ def stream_distinct_vendors(spark: SparkSession, data_dir: str, query_name: str
     return spark.sql(f"SELECT vendor_id FROM {name}")
 
 
-def _database(spark: SparkSession, data_dir: str, url: str | None) -> str:
-    return url or derby_url(_dir(spark, data_dir, "database"), "events")
+def _database(spark: SparkSession, data_dir: str, url: str | None, table: str) -> str:
+    return url or derby_url(_stream_dir(spark, data_dir, table, "database"), "events")
 
 
 def stream_event_copy(spark: SparkSession, data_dir: str, url: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Test events copied into a database table with typed columns, once per record."""
-    url = _database(spark, data_dir, url)
+    url = _database(spark, data_dir, url, "event_messages")
     records = _topic(spark, data_dir, "event_messages", None, stream=True)
-    events = msg.decode_events(records.withWatermark("timestamp", REDELIVERY_DELAY)
-                               .dropDuplicatesWithinWatermark(msg.RECORD_ID)).drop("timestamp")
-    out = _dir(spark, data_dir, "event_copy")
+    events = msg.decode_events(records).drop("timestamp")
+    out = _stream_dir(spark, data_dir, "event_messages", "event_copy")
     run_stream(events.writeStream.foreachBatch(sinks.keyed_insert(url, "events_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
     return read_jdbc(spark, url, 'SELECT "partition", "offset", "test_data", "event_timestamp" FROM events_copy')
@@ -197,11 +196,10 @@ def stream_event_copy(spark: SparkSession, data_dir: str, url: str | None = None
 def stream_green_trip_copy(spark: SparkSession, data_dir: str, url: str | None = None,
                            trigger: dict | None = None) -> DataFrame:
     """Green trip messages copied into a database table, once per record."""
-    url = _database(spark, data_dir, url)
+    url = _database(spark, data_dir, url, "green_trip_messages")
     records = _topic(spark, data_dir, "green_trip_messages", None, stream=True)
-    trips = msg.decode_green_trips(records.withWatermark("timestamp", REDELIVERY_DELAY)
-                                   .dropDuplicatesWithinWatermark(msg.RECORD_ID)).drop("timestamp")
-    out = _dir(spark, data_dir, "green_trip_copy")
+    trips = msg.decode_green_trips(records).drop("timestamp")
+    out = _stream_dir(spark, data_dir, "green_trip_messages", "green_trip_copy")
     run_stream(trips.writeStream.foreachBatch(sinks.keyed_insert(url, "green_trips_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
     return read_jdbc(spark, url, "SELECT * FROM green_trips_copy")
@@ -239,7 +237,7 @@ def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tumbling_event_counts(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Per-minute event counts by test value, dropping events behind a 1-second watermark
     applied record by record in broker order, upserted into a keyed database table."""
-    url = _database(spark, data_dir, url)
+    url = _database(spark, data_dir, url, "event_messages")
     kept = _replayed_events(spark, data_dir).where(~F.col("late"))
     counts = kept.groupBy(F.col("window_start").alias("event_hour"), "test_data").agg(
         F.count(F.lit(1)).alias("num_hits"))
@@ -280,7 +278,7 @@ def route_sessions_stream(records: DataFrame, url: str, table: str, checkpoint:
 
 def stream_route_sessions(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Route sessions of green trips (every session, the last included) in a database table."""
-    url = _database(spark, data_dir, url)
+    url = _database(spark, data_dir, url, "green_trip_messages")
     sessions = _route_sessions(spark, data_dir)
     table = "route_sessions"
     if table_exists(spark, url, table):

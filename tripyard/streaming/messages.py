@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tripyard.functions.avro import from_framed_avro, to_framed_avro
 from tripyard.functions.columns import (
     MONEY,
     decimal_from_text,
+    float_from_text,
     from_epoch_millis,
     int_from_text,
     parse_timestamp,
@@ -89,9 +90,9 @@ def decode_delimited(df: DataFrame) -> DataFrame:
         parse_timestamp(item(1)).alias("tpep_pickup_datetime"),
         parse_timestamp(item(2)).alias("tpep_dropoff_datetime"),
         int_from_text(item(3)).alias("passenger_count"),
-        F.trim(item(4)).try_cast("float").alias("trip_distance"),
+        float_from_text(item(4)).alias("trip_distance"),
         int_from_text(item(5)).alias("payment_type"),
-        F.trim(item(6)).try_cast("float").alias("total_amount"),
+        float_from_text(item(6)).alias("total_amount"),
     )
 
 
@@ -137,8 +138,14 @@ def text_schema(names: list[str]) -> StructType:
 
 
 def loose_json(value: Column, names: list[str]) -> Column:
-    """Parse a JSON object with every field read as text; malformed input gives nulls."""
-    return F.from_json(value.cast("string"), text_schema(names), {"mode": "PERMISSIVE"})
+    """Parse a JSON object with every field read as text.
+
+    Malformed input gives null, and so does an object with text before or after it: the
+    value is read as the only element of an array, which further text breaks.
+    """
+    text = F.regexp_replace(value.cast("string"), r"^\s+|\s+\z", "")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(text_schema(names)), {"mode": "PERMISSIVE"})
+    return F.when(text.startswith("{") & text.endswith("}") & (F.size(items) == 1), F.get(items, 0))
 
 
 def scalar_or_first(text: Column) -> Column:
