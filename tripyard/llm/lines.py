@@ -193,7 +193,8 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int =
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one occurrence of every group of equal or similar lines in the corpus.
 
-    Returns the columns of ``docs`` with the shortened text, plus ``n_lines`` and ``n_removed``.
+    Returns the columns of ``docs`` with the shortened text, plus ``n_lines`` and ``n_removed``,
+    which replace columns of these names.
     The occurrence with the smallest id and line number stays.  Lines without a word
     stay and don't count as repeats, which keeps blank lines.  Rows without an id stay whole and
     remove nothing; a null text stays null.  The input must be repeatable, such as a written
@@ -219,10 +220,10 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int =
     places = lines.join(groups, lines.line == groups.node, "left").select("_id", "_text_key", "number", F.coalesce("component", "line").alias("group"))
     first = places.groupBy("group").agg(F.min(F.struct("_id", "number", "_text_key")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     again = places.join(first, "group").where(F.struct("_id", "number", "_text_key") != F.col("first"))
-    gone = again.groupBy("_id", "_text_key").agg(F.collect_set("number").alias("gone"))
-    cut = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("gone", i))
-    shorter = F.when(F.col("gone").isNull(), F.col(text)).otherwise(F.array_join(cut, "\n"))
-    marked = docs.withColumns({"_id": key[0], "_text_key": key[1]}).join(gone, ["_id", "_text_key"], "left")
-    return marked.select(*[shorter.alias(c) if c == text else F.col(c) for c in docs.columns],
+    gone = again.groupBy("_id", "_text_key").agg(F.collect_set("number").alias("_line_gone")).withColumnsRenamed({"_id": "_line_id", "_text_key": "_line_key"})
+    cut = F.filter(F.split(text, "\n"), lambda x, i: ~F.array_contains("_line_gone", i))
+    shorter = F.when(F.col("_line_gone").isNull(), F.col(text)).otherwise(F.array_join(cut, "\n"))
+    marked = docs.join(gone, (key[0] == F.col("_line_id")) & (key[1] == F.col("_line_key")), "left")
+    return marked.select(*[shorter.alias(c) if c == text else F.col(c) for c in docs.columns if c.lower() not in ("n_lines", "n_removed")],
                          F.coalesce(F.size(F.split(text, "\n")), F.lit(0)).cast("long").alias("n_lines"),
-                         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"))
+                         F.when(F.col("_line_gone").isNull(), 0).otherwise(F.size("_line_gone")).cast("long").alias("n_removed"))

@@ -106,7 +106,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     a smaller id.
 
     Returns the columns of ``docs`` with the shortened text, plus ``n_words`` and
-    ``n_removed``.  Windows are judged on the input, not on what is left.  Rows that share an
+    ``n_removed``, which replace columns of these names.  Windows are judged on the input, not on what is left.  Rows that share an
     id take nothing from each other, rows without an id stay whole and take nothing, and a
     null text stays null.  The input must be repeatable, such as a written table.
 
@@ -164,20 +164,21 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     repeated = windows.join(firsts, ["seed", "hash"]).where("_id > lo").select("_id", "_text_key", "place", F.lit(1).alias("windows"))
     spans = by_document(copies.unionByName(repeated))
 
-    columns = docs.columns
-    marked = docs.withColumns({"_id": key[0], "_text_key": key[1]}).join(spans, ["_id", "_text_key"], "left")
+    columns = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    found = spans.select(F.col("_id").alias("_repeat_id"), F.col("_text_key").alias("_repeat_key"), F.col("spans").alias("_repeat_spans"))
+    marked = docs.join(found, (key[0] == F.col("_repeat_id")) & (key[1] == F.col("_repeat_key")), "left")
 
     def shorten(batches):
         for part in slices(batches, text):
             old = part.column(text)
             starts, _ = split_words(old)
             count, removed, new = np.diff(starts), np.zeros(part.num_rows, np.int64), old.to_pylist()
-            for i in np.flatnonzero(part.column("spans").is_valid()).tolist():
-                gone = _covered(part.column("spans")[i].as_py(), window, int(count[i]))
+            for i in np.flatnonzero(part.column("_repeat_spans").is_valid()).tolist():
+                gone = _covered(part.column("_repeat_spans")[i].as_py(), window, int(count[i]))
                 removed[i] = gone.sum()
                 new[i] = cut_words(new[i].encode(), gone).decode()
             yield pa.record_batch([pa.array(new, pa.string()) if c == text else part.column(c) for c in columns]
                                   + [pa.array(count), pa.array(removed)], [*columns, "n_words", "n_removed"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return marked.select(*columns, "spans").mapInArrow(shorten, f"{schema}, n_words long, n_removed long")
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*columns).schema)
+    return marked.select(*columns, "_repeat_spans").mapInArrow(shorten, f"{schema}, n_words long, n_removed long")
