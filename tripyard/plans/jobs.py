@@ -15,13 +15,14 @@ from tripyard.plans.warehouse import Warehouse, folder_tag
 from tripyard.session import configure, shared_dir
 from tripyard.schemas import FHV_LANDED, GREEN_TRIPS, YELLOW_TRIPS
 from tripyard.sinks.files import schema_location, write_repartitioned, write_single_file
-from tripyard.sinks.jdbc import write_jdbc
-from tripyard.sources.files import file_stats
-from tripyard.sources.jdbc import derby_url, read_jdbc
-from tripyard.sources.files import read_table, table_path
+from tripyard.sinks.jdbc import replace_rows
+from tripyard.sources.jdbc import derby_url, read_jdbc_table
+from tripyard.sources.files import dataset_tag, file_stats, read_table, table_path
 
 # Reference date for the recent-trips view when a job runs over the archived months.
 ARCHIVE_AS_OF = "2021-12-31"
+# Pickup zones are numbered from 1 to this; database reads are split over them.
+HIGHEST_ZONE = 265
 
 
 def stage_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,18 +354,32 @@ def union_drifted_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.union_drifted_fhv(_raw(spark, data_dir, "fhv_trips"), _raw(spark, data_dir, "hvfhv_trips"))
 
 
-def _layout_tables(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+def _yellow_layout(spark: SparkSession, data_dir: str, name: str, ts: str | None = None, date_col: str | None = None) -> str:
+    """Name of a table with all yellow trips: plain, or partitioned by the date of ``ts`` and
+    clustered by vendor.  It is written once and used again while the trips' files stay the
+    same; the tag of those files is stored last, so a table that isn't complete has none."""
+    configure(spark)
     database = schema_location(spark, _out(spark, data_dir, "layout"), f"layout_{folder_tag(data_dir)}")
-    return f"{database}.yellow_plain", f"{database}.yellow_by_dropoff_date"
+    table, source = f"{database}.{name}", dataset_tag(spark, table_path(data_dir, "yellow_trips"))
+    if spark.catalog.tableExists(table) and source in [r.value for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect() if r.key == "source_files"]:
+        return table
+    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
+    if date_col is None:
+        layout.write_plain(core, table)
+    else:
+        layout.write_partitioned_clustered(core, table, ts, date_col)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('source_files' = '{source}')")
+    return table
+
+
+def _by_dropoff_date(spark: SparkSession, data_dir: str) -> str:
+    return _yellow_layout(spark, data_dir, "yellow_by_dropoff_date", "tpep_dropoff_datetime", "dropoff_date")
 
 
 def layout_trips_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow trips as a plain table and partitioned by dropoff date, clustered by vendor."""
-    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
-    plain, partitioned = _layout_tables(spark, data_dir)
-    layout.write_plain(core, plain)
-    layout.write_partitioned_clustered(core, partitioned, "tpep_dropoff_datetime", "dropoff_date")
-    return spark.table(partitioned).select(
+    _yellow_layout(spark, data_dir, "yellow_plain")
+    return spark.table(_by_dropoff_date(spark, data_dir)).select(
         "VendorID", F.col("tpep_pickup_datetime").cast("timestamp").alias("tpep_pickup_datetime"),
         F.col("tpep_dropoff_datetime").cast("timestamp").alias("tpep_dropoff_datetime"),
         "PULocationID", "fare_amount", "total_amount", "dropoff_date")
@@ -374,8 +389,7 @@ def layout_scan_footprint(spark: SparkSession, data_dir: str, start: str = "2021
                           end: str = "2021-03-15") -> DataFrame:
     """Files, bytes and rows that a dropoff-date range query opens on the plain yellow table
     and on the table partitioned by dropoff date: what partition pruning saves."""
-    layout_trips_by_date(spark, data_dir)
-    plain, partitioned = _layout_tables(spark, data_dir)
+    plain, partitioned = _yellow_layout(spark, data_dir, "yellow_plain"), _by_dropoff_date(spark, data_dir)
     in_range = F.col("dropoff_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
     return layout.scan_footprint(spark.table(plain), "plain").unionByName(
         layout.scan_footprint(spark.table(partitioned), "partitioned_by_dropoff_date", in_range))
@@ -390,11 +404,7 @@ def vendor_trips_in_period(spark: SparkSession, data_dir: str, vendor: int = 1,
                            end: str = "2020-12-31") -> DataFrame:
     """One vendor's yellow trips over a pickup date range, on a table partitioned by pickup
     date and clustered by vendor (the filter prunes partitions and row groups)."""
-    configure(spark)
-    database = schema_location(spark, _out(spark, data_dir, "layout"), f"layout_{folder_tag(data_dir)}")
-    table = f"{database}.yellow_by_pickup_date"
-    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
-    layout.write_partitioned_clustered(core, table, "tpep_pickup_datetime", "pickup_date")
+    table = _yellow_layout(spark, data_dir, "yellow_by_pickup_date", "tpep_pickup_datetime", "pickup_date")
     return layout.vendor_trips_in_period(spark.table(table), "tpep_pickup_datetime", vendor, start, end,
                                          partition_col="pickup_date")
 
@@ -423,16 +433,14 @@ def load_trips_to_database(spark: SparkSession, data_dir: str, month: str = "201
     table = f"green_taxi_{month.replace('-', '_')}"
     rows = _raw(spark, data_dir, "green_trips").where(F.col("source_file").contains(month)).drop("source_file")
     rows = rows.select(*[F.col(c).cast("timestamp").alias(c) if "datetime" in c else F.col(c) for c in rows.columns])
-    write_jdbc(rows, url, table, mode="overwrite", batch_size=batch_size, num_partitions=connections)
-    return read_jdbc(spark, url, f"SELECT * FROM {table}")
+    replace_rows(rows, url, table, batch_size=batch_size, connections=connections)
+    return read_jdbc_table(spark, url, f"(SELECT * FROM {table}) trips", partition_column="PULocationID",
+                           lower=1, upper=HIGHEST_ZONE + 1, num_partitions=connections)
 
 
 def vendors_in_dropoff_period(spark: SparkSession, data_dir: str, start: str = "2021-03-01",
                               end: str = "2021-03-15") -> DataFrame:
     """Distinct yellow vendors with a dropoff dated in [start, end], read from the table
     partitioned by dropoff date so only those dates' partitions are scanned."""
-    core = _raw(spark, data_dir, "yellow_trips").select(*YELLOW_CORE_COLUMNS)
-    _, partitioned = _layout_tables(spark, data_dir)
-    layout.write_partitioned_clustered(core, partitioned, "tpep_dropoff_datetime", "dropoff_date")
-    return layout.vendors_in_period(spark.table(partitioned), "tpep_dropoff_datetime", start, end,
+    return layout.vendors_in_period(spark.table(_by_dropoff_date(spark, data_dir)), "tpep_dropoff_datetime", start, end,
                                     partition_col="dropoff_date")

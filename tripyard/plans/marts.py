@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.columns import growth_pct, seconds_between
@@ -54,23 +54,16 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
 def quarterly_revenue_growth(facts: DataFrame) -> DataFrame:
     """Revenue per service and quarter, the same quarter a year earlier, and growth in percent.
 
-    Year over year is a join on the prior quarter's label, never an offset, so a missing
-    quarter gives null instead of a neighbour.  Both sides are small aggregates.
+    Year over year looks up the prior quarter's label, never an offset, so a missing quarter
+    gives null instead of a neighbour.  The lookup runs over the aggregated quarters of a
+    service, a few dozen rows, so the facts are read once.
     """
     current = facts.groupBy("service_type", "pickup_year_qtr", "previous_pickup_year_qtr").agg(
         F.sum("total_amount").alias("current_revenue")
     )
-    prior = current.select(
-        F.col("service_type").alias("_service"),
-        F.col("pickup_year_qtr").alias("_qtr"),
-        F.col("current_revenue").alias("previous_revenue"),
-    )
-    joined = current.join(
-        prior,
-        (F.col("service_type") == F.col("_service")) & (F.col("previous_pickup_year_qtr") == F.col("_qtr")),
-        "left",
-    )
-    return joined.select(
+    quarters = F.collect_list(F.struct("pickup_year_qtr", "current_revenue")).over(Window.partitionBy("service_type"))
+    prior = F.filter("_quarters", lambda q: q["pickup_year_qtr"] == F.col("previous_pickup_year_qtr"))
+    return current.withColumn("_quarters", quarters).withColumn("previous_revenue", F.get(prior, 0)["current_revenue"]).select(
         "service_type",
         "pickup_year_qtr",
         "current_revenue",

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import quality
 from tripyard.plans import facts as facts_mod
 from tripyard.plans import marts, staging
-from tripyard.session import configure, ensure_checkpoint_dir, shared_dir
+from tripyard.session import configure, ensure_checkpoint_dir, fresh_dir, shared_dir
 from tripyard.sinks.files import materialize, publish_view, schema_location
 from tripyard.sources.files import read_table
 
@@ -99,46 +98,47 @@ class Warehouse:
             mart = marts.monthly_zone_revenue(self.trip_facts(green=green))
         return quality.staging_report(green, self.raw("taxi_zones"), mart)
 
+    def _written(self, staged: DataFrame) -> DataFrame:
+        path = fresh_dir(self.spark, "staged")
+        staged.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def build(self, as_of: str | None = None) -> DataFrame:
         """Build every model in dependency order and report each published model's rows.
 
-        Staged trips are persisted while they feed the facts, the checks and the counts,
-        so the dedupe runs once per service.  The marts are only published when the
+        Staged trips are written to the shared folder, as they feed the facts, the checks and
+        the counts, so the dedupe runs once per service even if an executor is lost.  The marts are only published when the
         error-severity checks pass.
         """
         spark = self.spark
         report: list[tuple[str, str, str, int]] = []
-        green = self.stage_green().persist(StorageLevel.MEMORY_AND_DISK)
-        yellow = self.stage_yellow().persist(StorageLevel.MEMORY_AND_DISK)
+        green = self._written(self.stage_green())
+        yellow = self._written(self.stage_yellow())
         fhv = self.stage_fhv()
-        try:
-            for model, df in (("stage_green_trips", green), ("stage_yellow_trips", yellow), ("stage_fhv_trips", fhv)):
-                view = self.publish_staging(model, df)
-                report.append((model, "staging", "view", view.count()))
-            zones = self.publish_core("zone_dimension", self.zones())
-            report.append(("zone_dimension", "core", "table", zones.count()))
-            facts = self.publish_core("trip_facts", facts_mod.trip_facts(green, yellow, zones))
-            report.append(("trip_facts", "core", "table", facts.count()))
-            fhv_facts = self.publish_core("fhv_trip_facts", facts_mod.fhv_facts(fhv, zones))
-            report.append(("fhv_trip_facts", "core", "table", fhv_facts.count()))
-
-            checks = quality.staging_report(green, self.raw("taxi_zones"), marts.monthly_zone_revenue(facts))
-            blocking = checks.where(F.col("status") == "fail").count()
-            if blocking:
-                raise PublicationBlocked("an error-severity check failed; marts were not published")
-
-            revenue = self.publish_revenue_mart(facts)
-            report.append(("monthly_zone_revenue", "core", "table", revenue.count()))
-            for model, df in (
-                ("quarterly_revenue_growth", marts.quarterly_revenue_growth(facts)),
-                ("monthly_fare_percentiles", marts.monthly_fare_percentiles(facts)),
-                ("fhv_route_duration_p90", marts.route_duration_p90(fhv_facts)),
-            ):
-                table = self.publish_core(model, df)
-                report.append((model, "core", "table", table.count()))
-            recent = self.spark.table(publish_view(marts.recent_trips(facts, as_of=as_of), self.core, "recent_trips"))
-            report.append(("recent_trips", "core", "view", recent.count()))
-        finally:
-            green.unpersist()
-            yellow.unpersist()
+        for model, df in (("stage_green_trips", green), ("stage_yellow_trips", yellow), ("stage_fhv_trips", fhv)):
+            view = self.publish_staging(model, df)
+            report.append((model, "staging", "view", view.count()))
+        zones = self.publish_core("zone_dimension", self.zones())
+        report.append(("zone_dimension", "core", "table", zones.count()))
+        facts = self.publish_core("trip_facts", facts_mod.trip_facts(green, yellow, zones))
+        report.append(("trip_facts", "core", "table", facts.count()))
+        fhv_facts = self.publish_core("fhv_trip_facts", facts_mod.fhv_facts(fhv, zones))
+        report.append(("fhv_trip_facts", "core", "table", fhv_facts.count()))
+
+        checks = quality.staging_report(green, self.raw("taxi_zones"), marts.monthly_zone_revenue(facts))
+        blocking = checks.where(F.col("status") == "fail").count()
+        if blocking:
+            raise PublicationBlocked("an error-severity check failed; marts were not published")
+
+        revenue = self.publish_revenue_mart(facts)
+        report.append(("monthly_zone_revenue", "core", "table", revenue.count()))
+        for model, df in (
+            ("quarterly_revenue_growth", marts.quarterly_revenue_growth(facts)),
+            ("monthly_fare_percentiles", marts.monthly_fare_percentiles(facts)),
+            ("fhv_route_duration_p90", marts.route_duration_p90(fhv_facts)),
+        ):
+            table = self.publish_core(model, df)
+            report.append((model, "core", "table", table.count()))
+        recent = self.spark.table(publish_view(marts.recent_trips(facts, as_of=as_of), self.core, "recent_trips"))
+        report.append(("recent_trips", "core", "view", recent.count()))
         return spark.createDataFrame(report, "model string, layer string, kind string, rows bigint")

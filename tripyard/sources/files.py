@@ -26,12 +26,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """``modificationTime, path, tag`` of every file of a dataset; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("modificationTime", "path", F.md5(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))).alias("tag"))
+
+
 def first_file_tag(spark: SparkSession, path: str) -> str:
     """Short tag of the oldest file of a dataset, which changes when the dataset is replaced
     but not when files are added."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("modificationTime", "path", "length")
-    first = files.orderBy("modificationTime", "path").limit(1)
-    return first.select(F.substring(F.md5(F.concat_ws("|", "path", "length", F.unix_micros("modificationTime"))), 1, 12)).first()[0]
+    return _listing(spark, path).orderBy("modificationTime", "path").select(F.substring("tag", 1, 12)).first()[0]
+
+
+def dataset_tag(spark: SparkSession, path: str) -> str:
+    """Tag of all files of a dataset, which changes when any is added, removed or replaced."""
+    return str(_listing(spark, path).agg(F.struct(F.count("*"), F.bit_xor(F.xxhash64("tag"))).cast("string")).first()[0])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
