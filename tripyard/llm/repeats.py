@@ -151,7 +151,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     joined = seeds.groupBy("seed").agg(F.min("_id").alias("lo"), F.max("_id").alias("hi"), (F.min("stretch") < F.max("stretch")).alias("varied"))
     joined = joined.where("lo < hi").select("seed", "varied").checkpoint()  # a table of its own, so that Spark can split a join on a common seed
     shared = seeds.join(joined, "seed").checkpoint()
-    earliest = shared.groupBy("seed", "stretch").agg(F.min("_id").alias("earliest"))
+    earliest = shared.groupBy("seed", "stretch").agg(F.min("_id").alias("earliest")).checkpoint()  # likewise for a common passage
     shared = shared.join(earliest, ["seed", "stretch"])
     copies = shared.where("_id > earliest").select("_id", "_text_key", "place", "windows")
 
