@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tripyard.plans import jobs
+from tripyard.plans.warehouse import Warehouse
 from tripyard.streaming import jobs as stream_jobs
 
 
@@ -51,3 +52,24 @@ def test_preview_returns_table_rows(spark, small_dir):
     table = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
     assert preview.count() == 7
     assert preview.exceptAll(table).count() == 0
+
+
+def test_every_trip_is_loaded_or_rejected(spark, small_dir):
+    report = jobs.trip_row_reconciliation(spark, small_dir).collect()
+    assert all(r.raw_rows == r.no_vendor + r.superseded + r.unknown_zone + r.loaded for r in report)
+    assert sum(r.loaded for r in report) == jobs.trip_facts(spark, small_dir).count()
+    wh = Warehouse(spark, small_dir)
+    for service in ("green", "yellow"):
+        rejected = spark.table(wh.table_name(f"rejected_{service}_trips")).count()
+        assert rejected == sum(r.raw_rows - r.loaded for r in report if r.service_type.lower() == service)
+
+
+def test_mart_refresh_publishes_the_whole_mart_and_can_run_again(spark, small_dir):
+    def published():
+        return sorted(map(str, spark.table(Warehouse(spark, small_dir).table_name("monthly_zone_revenue")).collect()))
+
+    whole = sorted(map(str, jobs.monthly_zone_revenue(spark, small_dir).collect()))
+    first = sorted(map(str, jobs.revenue_mart_refresh(spark, small_dir).collect()))
+    assert published() == whole
+    assert sorted(map(str, jobs.revenue_mart_refresh(spark, small_dir).collect())) == first
+    assert published() == whole

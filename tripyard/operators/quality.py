@@ -43,42 +43,47 @@ def _status(failures, severity: str):
     return F.when(failures == 0, "pass").otherwise("warn" if severity == "warn" else "fail")
 
 
-def staging_report(green_staged: DataFrame, zones_raw: DataFrame, revenue_mart: DataFrame) -> DataFrame:
-    """Failures per check on staged green trips (warnings) and the revenue mart (an error).
+STAGED_CHECKS = {
+    "tripid_unique": "tripid", "tripid_not_null": "tripid", "pickup_locationid_in_zones": "pickup_locationid",
+    "dropoff_locationid_in_zones": "dropoff_locationid", "payment_type_accepted": "payment_type",
+}
+
+
+def staged_checks(staged: DataFrame, zones_raw: DataFrame, model: str) -> DataFrame:
+    """Failures per check on one staged model, as warnings; a check whose column the model
+    lacks is left out.
 
     One pass groups staged rows by trip id, carrying counts of the row-level failures;
-    the zone checks are broadcast anti-joins folded into that pass as flags.
+    the zone checks are broadcast joins folded into that pass as flags.
     """
+    names = [name for name, col in STAGED_CHECKS.items() if col in staged.columns]
     zone_ids = bounded_broadcast(zones_raw.select(F.col("locationid").cast("bigint").alias("_zid")).distinct())
     flagged = (
-        green_staged.select("tripid", "pickup_locationid", "dropoff_locationid", "payment_type")
+        staged.select(*dict.fromkeys(STAGED_CHECKS[name] for name in names))
         .join(zone_ids.withColumnRenamed("_zid", "_pu_hit"), F.col("pickup_locationid") == F.col("_pu_hit"), "left")
         .join(zone_ids.withColumnRenamed("_zid", "_do_hit"), F.col("dropoff_locationid") == F.col("_do_hit"), "left")
     )
+    row_failures = {
+        "pickup_locationid_in_zones": F.col("pickup_locationid").isNotNull() & F.col("_pu_hit").isNull(),
+        "dropoff_locationid_in_zones": F.col("dropoff_locationid").isNotNull() & F.col("_do_hit").isNull(),
+        "payment_type_accepted": ~F.coalesce(F.col("payment_type").isin(1, 2, 3, 4, 5, 6), F.lit(False)),
+    }
     per_id = flagged.groupBy("tripid").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_hit").isNull()).alias("pu_missing"),
-        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_hit").isNull()).alias("do_missing"),
-        F.count_if(~F.coalesce(F.col("payment_type").isin(1, 2, 3, 4, 5, 6), F.lit(False))).alias("bad_payment"),
-    )
-    totals = per_id.agg(
-        F.coalesce(F.sum(F.when(F.col("tripid").isNotNull() & (F.col("n") > 1), F.col("n"))), F.lit(0)).alias("tripid_unique"),
-        F.coalesce(F.sum(F.when(F.col("tripid").isNull(), F.col("n"))), F.lit(0)).alias("tripid_not_null"),
-        F.coalesce(F.sum("pu_missing"), F.lit(0)).alias("pickup_locationid_in_zones"),
-        F.coalesce(F.sum("do_missing"), F.lit(0)).alias("dropoff_locationid_in_zones"),
-        F.coalesce(F.sum("bad_payment"), F.lit(0)).alias("payment_type_accepted"),
-    )
-    warn_names = ["tripid_unique", "tripid_not_null", "pickup_locationid_in_zones",
-                  "dropoff_locationid_in_zones", "payment_type_accepted"]
-    stacked = totals.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("failures")) for n in warn_names])
-        ).alias("c")
-    ).select("c.*")
-    warnings = stacked.select(
-        "check_name", F.lit("stage_green_trips").alias("model"), F.lit("warn").alias("severity"), "failures",
-        _status(F.col("failures"), "warn").alias("status"),
+        F.count(F.lit(1)).alias("n"), *[F.count_if(row_failures[name]).alias(name) for name in names if name in row_failures]
     )
+    failures = {name: F.col(name) for name in names} | {
+        "tripid_unique": F.when(F.col("tripid").isNotNull() & (F.col("n") > 1), F.col("n")),
+        "tripid_not_null": F.when(F.col("tripid").isNull(), F.col("n")),
+    }
+    totals = per_id.agg(*[F.coalesce(F.sum(failures[name]), F.lit(0)).alias(name) for name in names])
+    stacked = totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).cast("bigint").alias("failures")) for name in names])))
+    return stacked.select("check_name", F.lit(model).alias("model"), F.lit("warn").alias("severity"), "failures",
+                          _status(F.col("failures"), "warn").alias("status"))
+
+
+def staging_report(green_staged: DataFrame, zones_raw: DataFrame, revenue_mart: DataFrame) -> DataFrame:
+    """Failures per check on staged green trips (warnings) and the revenue mart (an error)."""
     mart_nulls = revenue_mart.agg(F.count_if(F.col("revenue_monthly_total_amount").isNull()).cast("bigint").alias("failures"))
     errors = mart_nulls.select(
         F.lit("revenue_monthly_total_amount_not_null").alias("check_name"),
@@ -87,4 +92,4 @@ def staging_report(green_staged: DataFrame, zones_raw: DataFrame, revenue_mart:
         "failures",
         _status(F.col("failures"), "error").alias("status"),
     )
-    return warnings.unionByName(errors)
+    return staged_checks(green_staged, zones_raw, "stage_green_trips").unionByName(errors)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.plans import ingest, layout, marts, reports, staging
+from tripyard.functions.columns import source_month as month_of
+from tripyard.operators import quality
+from tripyard.plans import ingest, layout, marts, reconcile, reports, staging
 from tripyard.plans.warehouse import Warehouse, folder_tag
 from tripyard.session import configure, shared_dir
 from tripyard.schemas import FHV_LANDED, GREEN_TRIPS, YELLOW_TRIPS
@@ -162,6 +164,51 @@ def staging_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.quality_report()
 
 
+def yellow_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per data check on staged yellow and for-hire trips; they only warn."""
+    wh = Warehouse(spark, data_dir)
+    zones = wh.raw("taxi_zones")
+    return quality.staged_checks(wh.stage_yellow(), zones, "stage_yellow_trips").unionByName(
+        quality.staged_checks(wh.stage_fhv(), zones, "stage_fhv_trips"))
+
+
+def fares_above_monthly_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips with a fare above the 95th percentile of their service and month."""
+    return marts.fares_above_monthly_percentile(Warehouse(spark, data_dir).trip_facts())
+
+
+def trip_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per monthly file that reached the trip facts or were rejected, by reason.
+
+    Rejected rows go to the core tables ``rejected_green_trips`` and ``rejected_yellow_trips``
+    with their reason; the report is a core table too.
+    """
+    wh = Warehouse(spark, data_dir)
+    counts = []
+    for service in ("green", "yellow"):
+        outcomes = reconcile.row_outcomes(wh.raw(f"{service}_trips"), service, wh.zones())
+        wh.publish_core(f"rejected_{service}_trips", outcomes.where(F.col("outcome").isin(*reconcile.REJECTED)))
+        counts.append(reconcile.outcome_counts(outcomes, service.capitalize()))
+    return wh.publish_core("trip_row_reconciliation", counts[0].unionByName(counts[1]))
+
+
+def revenue_mart_refresh(spark: SparkSession, data_dir: str, source_month: str = "2021-06") -> DataFrame:
+    """Publish the monthly revenue mart with the late files of ``source_month`` and report the
+    rows that differ from the mart without them.
+
+    A late row can displace trips of other months, since staging keeps one row per vendor and
+    pickup time across files, so both marts are built from all staged trips.
+    """
+    wh = Warehouse(spark, data_dir)
+
+    def earlier(service: str) -> DataFrame:
+        raw = wh.raw(f"{service}_trips")
+        return staging.stage_trips(raw.where(~month_of("source_file").eqNullSafe(F.lit(source_month))), service)
+
+    before = marts.monthly_zone_revenue(wh.trip_facts(earlier("green"), earlier("yellow")))
+    return marts.revenue_changes(before, wh.publish_revenue_mart(wh.trip_facts()))
+
+
 def build_trip_marts(spark: SparkSession, data_dir: str, as_of: str | None = ARCHIVE_AS_OF) -> DataFrame:
     """Build the whole warehouse in dependency order; one row per published model."""
     return Warehouse(spark, data_dir).build(as_of=as_of)

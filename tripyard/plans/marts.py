@@ -13,6 +13,7 @@ from tripyard.operators.relational import (
     approx_percentiles,
     bounded_broadcast,
     exact_percentiles,
+    percentile_over,
     rank_desc,
 )
 
@@ -116,6 +117,34 @@ def monthly_fare_percentiles(facts: DataFrame, approximate: bool = False, accura
     )
 
 
+def fares_above_monthly_percentile(facts: DataFrame, p: float = 0.95, name: str = "p95") -> DataFrame:
+    """Valid trips whose fare lies above the ``p``-th percentile of their service and month.
+
+    Fares are whole cents, so four decimals hold the interpolated percentile of a two-decimal
+    ``p`` and the comparison is exact.  The valid fares are stored first, since both the
+    percentiles and the list read them.
+    """
+    trip = ["service_type", "tripid", "pickup_datetime", "pickup_zone", "dropoff_zone", "trip_distance", "fare_amount"]
+    fares = valid_fares(facts).select(*trip, "pickup_year", "pickup_month").checkpoint()
+    limit = percentile_over(fares, ["service_type", "pickup_year", "pickup_month"], "fare_amount", p, name)
+    return limit.select(*trip, F.col(name).cast("decimal(18,4)").alias(name)).where(F.col("fare_amount") > F.col(name))
+
+
+def revenue_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of the monthly revenue mart that were added or removed, or whose trip count or
+    total differs, with both values before and after."""
+    keys = ["revenue_zone", "revenue_month", "service_type"]
+
+    def measures(mart: DataFrame, when: str) -> DataFrame:
+        return mart.select(*keys, F.col("total_monthly_trips").alias(f"trips_{when}"),
+                           F.col("revenue_monthly_total_amount").alias(f"total_{when}"))
+
+    change = (F.when(F.col("trips_before").isNull(), "added").when(F.col("trips_after").isNull(), "removed")
+              .when(~F.col("trips_before").eqNullSafe(F.col("trips_after")) | ~F.col("total_before").eqNullSafe(F.col("total_after")), "updated"))
+    joined = measures(before, "before").join(measures(after, "after"), keys, "full")
+    return joined.select(*keys, change.alias("change"), "trips_before", "trips_after", "total_before", "total_after").where("change is not null")
+
+
 def monthly_fare_rank(facts: DataFrame) -> DataFrame:
     """Months ranked by total valid fare within service and year, with the percent rank."""
     totals = valid_fares(facts).groupBy("service_type", "pickup_year", "pickup_month").agg(
