@@ -166,6 +166,42 @@ def test_fuzzy_lines_keep_one_occurrence(spark, tmp_path):
         assert got[5].text == rows[5][1].rpartition("\n")[0] and got[50].text == "a b\nb a"
 
 
+def test_similar_lines_share_a_key():
+    rng = random.Random(6)
+
+    def keys(texts):
+        _, _, plain = lines.normalised_lines(pa.array(texts))
+        return [set(k) for k in lines.candidate_keys(plain, lines.line_texts(plain)[1], 0.8).to_pylist()]
+
+    def recall(pairs):
+        pairs = [p for p in pairs if lines.similar(*p, 0.8)]
+        assert len(pairs) > 100
+        return np.mean([bool(a & b) for a, b in zip(keys([a for a, _ in pairs]), keys([b for _, b in pairs]))])
+
+    def changed(line, times):
+        words = line.split()
+        for i in rng.sample(range(len(words)), times):
+            words[i] = rng.choice(WORDS) + str(rng.randrange(100))
+        return " ".join(words)
+
+    ordinary = [prose(rng, rng.randrange(8, 21)) for _ in range(1000)]
+    assert recall([(x, changed(x, 1)) for x in ordinary]) == 1
+    long = [prose(rng, rng.randrange(30, 60)) for _ in range(500)]
+    assert recall([(x, changed(x, 4)) for x in long]) > 0.95
+    short = ["".join(rng.choice("ab") for _ in range(rng.randrange(4, 15))) for _ in range(150)]
+    assert recall([(a, b) for a in short for b in short if a < b]) == 1
+
+
+def test_lines_with_one_changed_word_are_repeats(spark, tmp_path):
+    rng = random.Random(8)
+    first = [prose(rng, rng.randrange(8, 21)) for _ in range(60)]
+    again = [" ".join([*x.split()[:3], "other", *x.split()[4:]]) for x in first]
+    rows = [(i, t) for i, t in enumerate(first + again)]
+    for crowd in (16, 1):
+        got = {r.doc_id: r.n_removed for r in lines.dedupe_lines(written(spark, tmp_path, rows), crowd=crowd).collect()}
+        assert got == {i: int(i >= 60) for i in range(120)}
+
+
 def test_lines_of_odd_and_empty_tables(odd, empty):
     rows = lines.dedupe_lines(odd).collect()
     assert len(rows) == len(ODD)

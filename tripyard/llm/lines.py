@@ -1,29 +1,38 @@
 """Remove fuzzy repeats of lines across a corpus.
 
-Lines are normalised and get a 128-bit SimHash.  Lines that share one of five blocks of it are
-candidates, the edit similarity of their texts decides, and of every connected group of lines
-one occurrence stays.
+Lines are normalised and get keys made of parts of their letters and of samples of their words.
+Lines that share a key are candidates, the edit similarity of their texts decides, and of every
+connected group of lines one occurrence stays.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from itertools import combinations
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.words import distinct, set_bits, slices, split_words, text_hashes
+from tripyard.llm.words import slices, split_words, text_hashes
 
-BITS = 128
-BLOCKS = 5
-BLOCK_BITS = BITS // BLOCKS
 LONG_WORD = 4
-LONG_WORDS = 8
+SAMPLED_WORDS = 8
+SAMPLES = 6
+SAMPLE_SIZE = 4
+FEW_EDITS = 2
 MAP_BITS = 26
 PUNCTUATION = """.,;:!?"'()[]{}<>|/\\#*$%&+=-_~`^@"""
-SECOND = np.uint64(0x9E3779B97F4A7C15)
+FACTORS = np.random.default_rng(7).integers(1, 1 << 62, (SAMPLES, SAMPLE_SIZE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Lengths of line parts.  Each is at least a quarter longer than the one before.
+PARTS = [1]
+while PARTS[-1] < 1 << 30:
+    PARTS.append(-(-PARTS[-1] * 5 // 4))
 
 
 def normalised_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -50,29 +59,57 @@ def line_texts(lines: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     return text_hashes(texts).view(np.int64), texts
 
 
-def line_simhashes(lines: pa.ListArray) -> np.ndarray:
-    """128-bit SimHash of every line, as two longs.
+def letter_keys(line: str, least: float) -> set[int]:
+    """Keys that a line shares with every similar line that differs in one stretch.
 
-    Its features are the different words of four or more letters if the line has eight words
-    like that, else all different words.  Where half of them set a bit, one of them decides.
+    The stretch may be a quarter of the shorter line.  It then leaves the first half, the last
+    half or the outer quarters as they are, and these are the keys, in each length that a
+    similar line may use.  Where at most ``FEW_EDITS`` letters may differ, halves would be too
+    common.  The keys there are the line without any so many letters, which all similar lines share.
+    """
+    digest, size = xxhash.xxh3_64_intdigest, len(line)
+    edits = allowed_edits(size, least)
+    keys = set()
+    if edits <= FEW_EDITS:
+        for n in range(edits + 1):
+            for gone in combinations(range(size), n):
+                keys.add(digest("".join(line[i + 1:j] for i, j in zip((-1, *gone), (*gone, size)))))
+    if allowed_edits(int(size / least), least) > FEW_EDITS:
+        for part in PARTS[max(bisect_right(PARTS, ceil(least * size) // 4) - 1, 0):bisect_right(PARTS, size // 4)]:
+            keys |= {digest(line[:2 * part], 1), digest(line[-2 * part:], 2), digest(line[:part] + line[-part:], 3)}
+    return keys
+
+
+def word_keys(lines: pa.ListArray) -> np.ndarray:
+    """``SAMPLES`` keys of every line, each made of ``SAMPLE_SIZE`` of its words.
+
+    Each word is the one with the smallest of a series of hashes, so lines with mostly the same
+    words pick mostly the same, wherever they differ.  Short words, which most lines have, rank
+    behind half of the others.
     """
-    words = lines.flatten()
-    owner = np.repeat(np.arange(len(lines)), np.diff(lines.offsets.to_numpy()))
-    weighty = pc.greater_equal(pc.utf8_length(words), LONG_WORD).to_numpy(zero_copy_only=False)
-    weighty |= (np.bincount(owner[weighty], minlength=len(lines)) < LONG_WORDS)[owner]
-    coded = words.dictionary_encode()
-    size = max(len(coded.dictionary), 1)
-    one = text_hashes(coded.dictionary)
-    two = (one ^ (one >> np.uint64(32))) * SECOND
-    features = distinct(owner[weighty] * size + coded.indices.to_numpy()[weighty])
-    codes, owner = features % size, features // size
-    first = np.flatnonzero(np.diff(owner, prepend=-1))
-    total = np.bincount(owner, minlength=len(lines))[:, None]
-    halves = []
-    for half in (one, two ^ (two >> np.uint64(29))):
-        leading = np.unpackbits(half[codes[first]].astype(">u8").view(np.uint8)).reshape(-1, 64)
-        halves.append(np.packbits(set_bits(half[codes], owner, len(lines)) * 2 + leading > total, axis=1).view(">i8").ravel())
-    return np.stack(halves, axis=1).astype(np.int64)
+    words = lines.flatten().dictionary_encode()
+    codes, starts = words.indices.to_numpy(), lines.offsets.to_numpy()[:-1]
+    hashes = text_hashes(words.dictionary)
+    short = pc.less(pc.utf8_length(words.dictionary), LONG_WORD).to_numpy(zero_copy_only=False)
+    keys = np.zeros((len(lines), SAMPLES), np.uint64)
+    for sample, factors in enumerate(FACTORS if len(lines) else ()):
+        for factor in factors:
+            rank = (hashes ^ (hashes >> np.uint64(32))) * factor
+            rank ^= rank >> np.uint64(29)
+            rank[short] = rank[short] >> np.uint64(1) | np.uint64(1 << 63)
+            keys[:, sample] = (keys[:, sample] ^ np.minimum.reduceat(rank[codes], starts)) * factor
+            keys[:, sample] ^= keys[:, sample] >> np.uint64(31)
+    return keys
+
+
+def candidate_keys(lines: pa.ListArray, texts: pa.Array, least: float) -> pa.Array:
+    """All keys of every line.  Lines under ``SAMPLED_WORDS`` words have no word keys."""
+    sampled = word_keys(lines)
+    many = np.diff(lines.offsets.to_numpy()) >= SAMPLED_WORDS
+    found = [[*letter_keys(text, least), *(own if more else ())] for text, own, more in zip(texts.to_pylist(), sampled.tolist(), many.tolist())]
+    starts = np.concatenate([[0], np.cumsum([len(x) for x in found], dtype=np.int64)])
+    flat = np.fromiter((x for own in found for x in own), np.uint64, starts[-1])
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat.view(np.int64)))
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -101,10 +138,20 @@ def edit_distance(a: str, b: str) -> int:
     return distance
 
 
+def allowed_edits(longest: int, least: float) -> int:
+    """Largest edit distance that leaves at least ``least`` of a line of ``longest`` letters."""
+    return int(longest - least * longest + 1e-9)
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether the edit distance leaves at least ``least`` of the longer line."""
-    longest = max(len(a), len(b))
-    return min(len(a), len(b)) >= least * longest and edit_distance(a, b) <= (1 - least) * longest
+    edits = allowed_edits(max(len(a), len(b)), least)
+    if abs(len(a) - len(b)) > edits:
+        return False
+    own, other = a.split(" "), b.split(" ")
+    if len(own) == len(other) and sum(max(len(x), len(y)) for x, y in zip(own, other) if x != y) <= edits:
+        return True  # replacing word by word is enough, which is far cheaper to tell
+    return edit_distance(a, b) <= edits
 
 
 def link_members(members: list[tuple[int, int, str]], least: float) -> list[tuple[int, int]]:
@@ -126,31 +173,20 @@ def link_members(members: list[tuple[int, int, str]], least: float) -> list[tupl
     return links
 
 
-def _block(number: int) -> Column:
-    """Bits ``number * BLOCK_BITS`` onwards of the columns ``s1, s2``."""
-    start = number * BLOCK_BITS
-    if start + BLOCK_BITS <= 64 or start >= 64:
-        return F.shiftrightunsigned(F.shiftleft("s1" if start < 64 else "s2", start % 64), 64 - BLOCK_BITS)
-    rest = start + BLOCK_BITS - 64
-    high = F.shiftrightunsigned(F.shiftleft("s1", start), start)
-    return F.shiftleft(high, rest).bitwiseOR(F.shiftrightunsigned("s2", 64 - rest))
-
-
-def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, max_bits: int, crowd: int, chunk: int) -> DataFrame:
+def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, crowd: int, chunk: int) -> DataFrame:
     """Links ``a, b`` between the hashes of different lines whose texts are similar.
 
-    ``lines`` has ``line, s1, s2``.  Candidates share a block and differ in at most
-    ``max_bits`` bits.  Where over ``crowd`` lines share a block, not all pairs are compared:
+    ``lines`` has ``line, keys``, and candidates share a key.  Where over ``crowd`` lines share
+    one, not all pairs are compared:
     the lines are dealt into chunks of about ``chunk``, and every two chunks meet in a group of
     their own, which compares only lines that aren't connected yet.
     """
-    different = lines.groupBy("line").agg(F.min("s1").alias("s1"), F.min("s2").alias("s2"))
-    keyed = different.select("*", F.explode(F.array(*[F.struct(F.lit(i).alias("at"), _block(i).alias("bits")) for i in range(BLOCKS)])).alias("block"))
-    sizes = keyed.groupBy("block").count().where("count > 1")
-    keyed = keyed.join(sizes, "block").checkpoint()
+    different = lines.groupBy("line").agg(F.first("keys").alias("keys"))
+    keyed = different.select("line", F.explode("keys").alias("key"))
+    sizes = keyed.groupBy("key").count().where("count > 1")
+    keyed = keyed.join(sizes, "key").checkpoint()
     few = keyed.where(F.col("count") <= crowd)
-    differ = sum((F.bit_count(F.col(f"l.{s}").bitwiseXOR(F.col(f"r.{s}"))) for s in ("s1", "s2")), F.lit(0))
-    pairs = few.alias("l").join(few.alias("r"), (F.col("l.block") == F.col("r.block")) & (F.col("l.line") < F.col("r.line")) & (differ <= max_bits))
+    pairs = few.alias("l").join(few.alias("r"), (F.col("l.key") == F.col("r.key")) & (F.col("l.line") < F.col("r.line")))
     pairs = pairs.select(F.col("l.line").alias("a"), F.col("r.line").alias("b")).distinct().checkpoint()
     many = keyed.where(F.col("count") > crowd)
 
@@ -179,17 +215,17 @@ def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, max_
 
     chunks = F.ceil(F.col("count") / chunk)
     own = F.pmod(F.xxhash64("line"), chunks)
-    dealt = many.select("line", "block", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("other"))
+    dealt = many.select("line", "key", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("other"))
     dealt = dealt.withColumn("cell", F.struct(F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))).join(texts, "line")
 
     def crowded(table: pa.Table) -> pa.Table:
         found = link_members(list(zip(*(table[c].to_pylist() for c in ("line", "side", "text")))), least)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return links.unionByName(dealt.select("line", "side", "text", "block", "cell").groupBy("block", "cell").applyInArrow(crowded, "a long, b long"))
+    return links.unionByName(dealt.select("line", "side", "text", "key", "cell").groupBy("key", "cell").applyInArrow(crowded, "a long, b long"))
 
 
-def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int = 32, crowd: int = 16, chunk: int = 1000,
+def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, crowd: int = 16, chunk: int = 1000,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one occurrence of every group of equal or similar lines in the corpus.
 
@@ -200,8 +236,9 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int =
     remove nothing; a null text stays null.  The input must be repeatable, such as a written
     table.
 
-    Lines within four bits of each other always share a block, so they are always compared.
-    Pairs up to ``max_bits`` apart are compared too where they share one.
+    Similar lines are always compared if they differ in one stretch of up to a quarter of the
+    line, such as a changed word, or if at most two letters may differ.  Longer lines with changes
+    in several places are compared if they share a sample of words, which nearly all do.
     """
     key = [F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_text_key")]
     named = docs.select(*key, F.col(text).alias("text")).where("_id is not null")
@@ -210,13 +247,12 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int =
     def lines_of(batches):
         for part in slices(batches, "text"):
             owner, number, plain = normalised_lines(part.column("text"))
-            prints, row = line_simhashes(plain), pa.array(owner)
+            (hashes, texts), row = line_texts(plain), pa.array(owner)
             yield pa.record_batch([part.column("_id").take(row), part.column("_text_key").take(row), pa.array(number, pa.int32()),
-                                   pa.array(line_texts(plain)[0]), pa.array(prints[:, 0].copy()), pa.array(prints[:, 1].copy())],
-                                  ["_id", "_text_key", "number", "line", "s1", "s2"])
+                                   pa.array(hashes), candidate_keys(plain, texts, least_similarity)], ["_id", "_text_key", "number", "line", "keys"])
 
-    lines = named.mapInArrow(lines_of, f"_id {id_type}, _text_key long, number int, line long, s1 long, s2 long").checkpoint()
-    groups = connected_components(fuzzy_links(named, lines, "text", least_similarity, max_bits, crowd, chunk))
+    lines = named.mapInArrow(lines_of, f"_id {id_type}, _text_key long, number int, line long, keys array<long>").checkpoint()
+    groups = connected_components(fuzzy_links(named, lines, "text", least_similarity, crowd, chunk))
     places = lines.join(groups, lines.line == groups.node, "left").select("_id", "_text_key", "number", F.coalesce("component", "line").alias("group"))
     first = places.groupBy("group").agg(F.min(F.struct("_id", "number", "_text_key")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     again = places.join(first, "group").where(F.struct("_id", "number", "_text_key") != F.col("first"))
