@@ -192,6 +192,16 @@ def test_similar_lines_share_a_key():
     assert recall([(a, b) for a in short for b in short if a < b]) == 1
 
 
+def test_keys_of_a_line_depend_on_it_alone():
+    texts = [prose(random.Random(i), 20) for i in range(50)]
+
+    def keys(texts):
+        _, _, plain = lines.normalised_lines(pa.array(texts))
+        return [set(k) for k in lines.candidate_keys(plain, lines.line_texts(plain)[1], 0.8).to_pylist()]
+
+    assert keys(texts) == [keys([t])[0] for t in texts] == keys(texts[::-1])[::-1]
+
+
 def test_lines_with_one_changed_word_are_repeats(spark, tmp_path):
     rng = random.Random(8)
     first = [prose(rng, rng.randrange(8, 21)) for _ in range(60)]
