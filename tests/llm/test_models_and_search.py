@@ -15,6 +15,18 @@ def test_languages_and_toxicity_of_held_out_documents(spark, medium_dir):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def test_gibberish_and_unlearned_languages_are_rejected(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text", "lang")
+    model = language.train(docs.where("lang <> 'es' and doc_id % 3 > 0"))
+    found = language.identify(docs.where("doc_id % 3 = 0 and length(text) > 100"), model)
+    share = {r.lang: r.rejected for r in found.groupBy("lang").agg(F.avg(F.col("rejected").cast("int")).alias("rejected")).collect()}
+    assert share["es"] > 0.95 and max(share[x] for x in ("en", "de", "fr")) < 0.02
+    # made-up texts of random letters
+    rng = np.random.default_rng(5)
+    junk = [(" ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 10))) for _ in range(n)),) for n in (20, 60, 200, 1000)]
+    assert language.identify(spark.createDataFrame(junk, "text string"), model).where("not rejected").count() == 0
+
+
 def test_classifiers_take_odd_and_empty_tables(spark, odd, empty):
     labels = spark.createDataFrame([(4, 1), (8, 0), (None, 1), (5, None)], "doc_id long, label int")
     model = toxicity.train(odd, labels)
