@@ -1,7 +1,6 @@
 """Classifiers by held-out accuracy, licence inheritance and vector search by brute force."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tripyard.llm import boosting, language, licenses, neighbours, quality, queries, toxicity
@@ -32,8 +31,10 @@ def test_classifiers_take_odd_and_empty_tables(spark, odd, empty):
     model = toxicity.train(odd, labels)
     assert toxicity.score_toxicity(odd, model).where("score between 0 and 1").count() == odd.count()
     assert toxicity.score_toxicity(empty, toxicity.train(empty, labels)).count() == 0
-    with pytest.raises(ValueError):
-        language.train(empty.withColumn("lang", F.lit("en")))
+    for docs in (empty.withColumn("lang", F.lit("en")), odd.withColumn("lang", F.lit(None).cast("string"))):
+        model = language.train(docs)
+        assert language.identify(empty, model).count() == 0
+        assert {(r.lang_pred, r.score, r.rejected) for r in language.identify(odd, model).collect()} == {("und", 0, True)}
     named = language.identify(odd, language.train(odd.withColumn("lang", F.lit("en"))))
     assert {r.lang_pred for r in named.where("text is null or doc_id in (2, 3, 7)").collect()} == {"und"}
     assert quality.judge(odd, quality.train(odd, labels)).where("base_failed and not kept").count() == odd.count()

@@ -97,7 +97,8 @@ def train(docs: DataFrame, per_language: int = 300, centres: int = 4, doc_id: st
           lang: str = "lang", share: float = 0.01) -> LanguageModel:
     """Fit on at most ``per_language`` documents of each language, chosen by a hash of the id.
     Rows with a null id, text or language don't count.  ``share`` of the beginnings of these
-    documents may be farther from the centroids than what is accepted later.  Raises ValueError if none is left."""
+    documents may be farther from the centroids than what is accepted later.  If none
+    is left, the model finds every text to be ``und`` with score 0, and rejects it."""
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang")).where("doc_id is not null and text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = named.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).select("doc_id", "lang")
@@ -111,7 +112,7 @@ def train(docs: DataFrame, per_language: int = 300, centres: int = 4, doc_id: st
 
     found = sample.groupBy("lang").applyInArrow(frequencies, "rows long, seen array<long>").collect()
     if not found:
-        raise ValueError("no document has an id, a text and a language to learn from")
+        return LanguageModel(np.ones(1 << BITS, np.float32), np.zeros((1, 1 << BITS), np.float32), [UNKNOWN], np.full((1, len(LENGTHS) + 1), np.inf))
     idf = (np.log((1 + sum(r.rows for r in found)) / (1 + np.sum([r.seen for r in found], axis=0))) + 1).astype(np.float32)
 
     def centroids(table: pa.Table) -> pa.Table:
