@@ -63,6 +63,25 @@ def test_licences_come_from_the_nearest_folder(spark, tmp_path):
     assert got["q.py"] == got[None] == (None, None, None)
 
 
+def test_related_licences_are_told_apart():
+    gnu = ("This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
+           "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+           "1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce the above copyright notice.\n")
+    texts = {
+        gnu.format("", "2"): "GPL-2.0", gnu.format("", "3"): "GPL-3.0", gnu.format("Lesser ", "2.1"): "LGPL-2.1",
+        gnu.format("Lesser ", "3"): "LGPL-3.0", gnu.format("Affero ", "3"): "AGPL-3.0", bsd: "BSD-2-Clause",
+        bsd + "3. Neither the name of the holder may be used to endorse or promote products.": "BSD-3-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that": "ISC",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Mozilla Public License Version 1.1": None,
+    }
+    known = licenses.Templates(licenses.TEMPLATES)
+    for text, name in texts.items():
+        found, score = max((known.nearest(n) for n in licenses.notices(text.split("\n"))), key=lambda x: x[1])
+        assert (found if score >= 0.7 else None) == name, text
+
+
 def test_nearest_vectors_find_what_brute_force_finds(spark):
     rng = np.random.default_rng(9)
     data = rng.standard_normal((1500, 32)).astype(np.float32)

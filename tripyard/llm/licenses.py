@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.words import slices
 
+_GNU = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
+        "as published by the Free Software Foundation; either version {} of the License")
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met "
+
 #: Common notices and opening lines of public licences, by SPDX id.
 TEMPLATES = {
     "Apache-2.0": [
@@ -36,18 +40,41 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
         "as published by the Free Software Foundation, either version 3 of the License",
     ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "Licensed under the BSD 3-Clause License.",
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+        _GNU.format("program", "", "2"),
     ],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999", _GNU.format("library", "Lesser ", "2.1")],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007", _GNU.format("library", "Lesser ", "3")],
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3.", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007", _GNU.format("program", "Affero ", "3")],
+    "BSD-2-Clause": [_BSD + "2 clause", "Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": [_BSD + "3 clause", "Licensed under the BSD 3-Clause License."],
+    "BSD-4-Clause": [_BSD + "4 clause", "Licensed under the BSD 4-Clause License."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "Released under the ISC License."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Creative Commons Attribution-ShareAlike 4.0 International"],
+    "CC-BY-SA-3.0": ["Licensed under CC BY-SA 3.0.", "Creative Commons Attribution-ShareAlike 3.0 Unported"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-3.0": ["Licensed under CC BY 3.0.", "Creative Commons Attribution 3.0 Unported"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
 }
 
-NOTICE = r"(?i)licen[cs]|creative commons|permission is hereby|redistribut|free software"
+NOTICE = r"(?i)licen[cs]|creative commons|permission is hereby|permission to use|redistribut|free software"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
+#: What tells related licences apart, besides their numbers.
+KINDS = [re.compile(x) for x in (r"gnu general public|\bgpl", r"lesser|library general|\blgpl", r"affero|\bagpl", r"share ?alike|\bsa\b",
+                                 r"non ?commercial|\bnc\b", r"no ?deriv|\bnd\b")]
+NUMBER = re.compile(r"\b(?:[al]?gpl)?v?([0-9](?:\.[0-9])?)(?![0-9.])\b")
+
+
+def traits(text: str) -> tuple[tuple[bool, ...], set[float]]:
+    """Which of ``KINDS`` a notice speaks of, and its version and clause numbers."""
+    plain = " ".join(TERM.findall(text.lower()))
+    return tuple(bool(k.search(plain)) for k in KINDS), {float(n) for n in NUMBER.findall(plain)}
 
 
 class Templates:
@@ -55,6 +82,7 @@ class Templates:
 
     def __init__(self, texts: dict[str, list[str]]):
         self.names = [name for name, notices in texts.items() for _ in notices]
+        self.traits = [traits(t) for notices in texts.values() for t in notices]
         terms = [Counter(TERM.findall(t.lower())) for notices in texts.values() for t in notices]
         seen = Counter(t for found in terms for t in found)
         self.idf = {t: math.log((1 + len(terms)) / (1 + n)) + 1 for t, n in seen.items()}
@@ -66,7 +94,8 @@ class Templates:
                 self.weights.setdefault(t, []).append((i, n * self.idf[t] / norm))
 
     def nearest(self, text: str) -> tuple[str, float]:
-        """Licence with the highest cosine to a notice, and that cosine."""
+        """Licence with the highest cosine to a notice, and that cosine.  Only licences of the
+        same kind count whose numbers the notice has."""
         terms = Counter(TERM.findall(text.lower()))
         cosine, norm = np.zeros(len(self.names)), 0.0
         for t, n in terms.items():
@@ -74,14 +103,26 @@ class Templates:
             norm += weight**2
             for i, w in self.weights.get(t, ()):
                 cosine[i] += w * weight
+        kinds, numbers = traits(text)
+        cosine[[own != kinds or not needed <= numbers for own, needed in self.traits]] = 0
         best = int(cosine.argmax())
         return self.names[best], float(cosine[best] / math.sqrt(norm)) if norm else 0.0
 
 
+def clauses(lines: list[str]) -> str:
+    """Number of clauses of the BSD licence that starts here, in words; empty for other text."""
+    if not re.search(r"(?i)redistribution and use", lines[0]):
+        return ""
+    terms = " ".join(TERM.findall(" ".join(lines[:40]).lower()))
+    if "binary form must reproduce" not in terms:
+        return ""
+    return f" {2 + ('endorse or promote' in terms) + ('advertising materials' in terms)} clause"
+
+
 def notices(lines: list[str]) -> list[str]:
     """Candidate notices around a line that speaks of a licence: the line, and the line with
     one to three that follow it, as notices wrap."""
-    return [" ".join(lines[i:i + n]) for i, line in enumerate(lines) if re.search(NOTICE, line) for n in range(1, 5) if i + n <= len(lines)]
+    return [" ".join(lines[i:i + n]) + clauses(lines[i:i + 40]) for i, line in enumerate(lines) if re.search(NOTICE, line) for n in range(1, 5) if i + n <= len(lines)]
 
 
 def own_licences(files: DataFrame, templates: dict[str, list[str]], least: float, text: str = "text") -> DataFrame:
