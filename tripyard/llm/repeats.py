@@ -1,8 +1,9 @@
-"""Remove passages that an earlier document already holds, by seed and extend.
+"""Remove passages that an earlier document already holds, by seeds and window hashes.
 
 A passage is a window of ``window`` consecutive words.  Short seeds chosen by winnowing join
-the documents.  Around every seed that two documents share, matches extend to both sides,
-and each word inside a repeated window goes.
+the documents.  Around every seed that two documents share, the hashes of all windows are
+compared, and each word inside a repeated window goes.  Equal hashes are grouped, so no two
+documents have to be paired up, however many share a passage.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, doc_id: str = "doc_id", te
     Every window belongs to its smallest seed, so equal windows have equal seeds.  Only seeds
     found under several ids go on.  Whole stretches of windows around a seed are compared
     first, which settles copies at once.  Where the surroundings of a seed differ, the first
-    document of each variant extends the match word by word.  No step pairs up the documents
+    document of each variant compares its windows by hash.  No step pairs up the documents
     of a group: each compares itself with the smallest id of its group.
     """
     key = [F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_text_key")]
