@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import bpe, language, lines, neighbours, packing, quality, repeats, simhash, toxicity
+from tripyard.llm import bpe, language, lines, near_vectors, neighbours, packing, quality, repeats, simhash, toxicity
 from tripyard.llm.ngrams import in_fold
 from tripyard.llm.words import prepare
 
@@ -60,6 +60,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label with a cosine of at least 0.93, linked and grouped."""
+    return near_vectors.near_copies(_table(spark, data_dir, "embeddings"), least_cosine=0.93)
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages of 50 words that an earlier document holds; digest of what is left."""
     left = repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), window=50)
