@@ -11,7 +11,7 @@ database in the shared folder stand in for them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripyard.operators.relational import top_k
@@ -19,14 +19,15 @@ from tripyard.operators.sessions import session_summaries
 from tripyard.plans.warehouse import folder_tag
 from tripyard.session import configure, fresh_dir, shared_dir
 from tripyard.sources.files import first_file_tag, read_table, table_path
-from tripyard.sources.jdbc import derby_url, execute_statements, read_jdbc, table_exists
+from tripyard.sources.jdbc import derby_url, read_in_parts
+from tripyard.sources.topic_stream import read_topic_steps, steps_by_column, steps_of_size
+from tripyard.streaming import carried, sinks, windows
 from tripyard.streaming import messages as msg
-from tripyard.streaming import sinks, windows
 
 BROKER_ORDER = ["timestamp", "partition", "offset"]
 # Version of the stream state layout: a new version starts from fresh checkpoints and
 # sinks, because a checkpoint cannot be resumed by a query whose logic has changed.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def _dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -190,7 +191,7 @@ def stream_event_copy(spark: SparkSession, data_dir: str, url: str | None = None
     out = _stream_dir(spark, data_dir, "event_messages", "event_copy")
     run_stream(events.writeStream.foreachBatch(sinks.keyed_insert(url, "events_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
-    return read_jdbc(spark, url, 'SELECT "partition", "offset", "test_data", "event_timestamp" FROM events_copy')
+    return read_in_parts(spark, url, "events_copy", "offset").select("partition", "offset", "test_data", "event_timestamp")
 
 
 def stream_green_trip_copy(spark: SparkSession, data_dir: str, url: str | None = None,
@@ -202,7 +203,7 @@ def stream_green_trip_copy(spark: SparkSession, data_dir: str, url: str | None =
     out = _stream_dir(spark, data_dir, "green_trip_messages", "green_trip_copy")
     run_stream(trips.writeStream.foreachBatch(sinks.keyed_insert(url, "green_trips_copy", ["partition", "offset"])),
          f"{out}/checkpoint", trigger)
-    return read_jdbc(spark, url, "SELECT * FROM green_trips_copy")
+    return read_in_parts(spark, url, "green_trips_copy", "offset")
 
 
 def tumbling_event_counts_stream(spark: SparkSession, records: DataFrame, url: str, table: str,
@@ -234,18 +235,18 @@ def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.tumbling_late_flags(events, "event_timestamp", BROKER_ORDER, "1 minute", 1.0)
 
 
-def stream_tumbling_event_counts(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Per-minute event counts by test value, dropping events behind a 1-second watermark
-    applied record by record in broker order, upserted into a keyed database table."""
+def stream_tumbling_event_counts(spark: SparkSession, data_dir: str, url: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Per-minute event counts by test value, dropping events behind a 1-second watermark that
+    rises record by record in broker order, upserted into a keyed database table.
+
+    A later run reads new records only: the watermark and the open windows carry on.
+    """
     url = _database(spark, data_dir, url, "event_messages")
-    kept = _replayed_events(spark, data_dir).where(~F.col("late"))
-    counts = kept.groupBy(F.col("window_start").alias("event_hour"), "test_data").agg(
-        F.count(F.lit(1)).alias("num_hits"))
-    table = "event_counts"
-    if table_exists(spark, url, table):
-        execute_statements(spark, url, [f"DELETE FROM {table}"])
-    sinks.keyed_upsert(url, table, ["event_hour", "test_data"])(counts, 0)
-    return read_jdbc(spark, url, f'SELECT "event_hour", "test_data", "num_hits" FROM {table}')
+    events = msg.decode_events(_topic(spark, data_dir, "event_messages", None, stream=True)).withColumnRenamed("event_timestamp", "event_time")
+    out = _stream_dir(spark, data_dir, "event_messages", "event_counts")
+    sink = carried.window_counts_sink(carried.Carried(spark, f"{out}/state"), url, "event_counts", order=BROKER_ORDER)
+    run_stream(events.writeStream.foreachBatch(sink), f"{out}/checkpoint", trigger)
+    return read_in_parts(spark, url, "event_counts", "event_hour").select("event_hour", "test_data", "num_hits")
 
 
 def late_events_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,11 +255,15 @@ def late_events_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.agg(F.count_if(F.col("late")).alias("dropped"), F.count_if(~F.col("late")).alias("kept"))
 
 
+def _timed_trips(records: DataFrame, *more: str) -> DataFrame:
+    """Decoded green trips with their dropoff as event time, null where it doesn't parse."""
+    return msg.decode_green_trips(records, *more).withColumn(
+        "event_time", F.try_to_timestamp(F.col("lpep_dropoff_datetime"), F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def _route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     records = msg.distinct_records(_topic(spark, data_dir, "green_trip_messages", None))
-    trips = msg.decode_green_trips(records).withColumn(
-        "event_time", F.try_to_timestamp(F.col("lpep_dropoff_datetime"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    ).where(F.col("event_time").isNotNull())
+    trips = _timed_trips(records).where(F.col("event_time").isNotNull())
     marked = windows.replay_watermark(trips, "event_time", BROKER_ORDER, 5.0)
     on_time = marked.where(F.col("watermark").isNull() | (F.col("event_time") >= F.col("watermark")))
     return session_summaries(on_time, ["PULocationID", "DOLocationID"], "event_time", 300, "trip_distance")
@@ -267,24 +272,96 @@ def _route_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_sessions_stream(records: DataFrame, url: str, table: str, checkpoint: str, trigger: dict | None = None):
     """The live job: sessions per route on dropoff time, 5-second watermark, closed
     sessions appended to a database table (append mode emits a session once it closes)."""
-    trips = msg.decode_green_trips(records).withColumn(
-        "event_time", F.try_to_timestamp(F.col("lpep_dropoff_datetime"), F.lit("yyyy-MM-dd HH:mm:ss"))
-    ).where(F.col("event_time").isNotNull()).withWatermark("event_time", "5 seconds")
+    trips = _timed_trips(records).where(F.col("event_time").isNotNull()).withWatermark("event_time", "5 seconds")
     sessions = windows.session_stats(trips, ["PULocationID", "DOLocationID"], "event_time", "5 minutes", "trip_distance")
     builder = sessions.writeStream.outputMode("append").foreachBatch(
         sinks.keyed_insert(url, table, ["PULocationID", "DOLocationID", "session_start"]))
     return run_stream(builder, checkpoint, trigger or {"processingTime": "10 seconds"})
 
 
-def stream_route_sessions(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """Route sessions of green trips (every session, the last included) in a database table."""
+def _session_input(records: DataFrame, *more: str) -> DataFrame:
+    return _timed_trips(records, *more).select("partition", "offset", "timestamp", "PULocationID", "DOLocationID", "event_time",
+                                        F.col("trip_distance").cast("double").alias("distance"), *more)
+
+
+def stream_route_sessions(spark: SparkSession, data_dir: str, url: str | None = None, trigger: dict | None = None) -> DataFrame:
+    """Route sessions of green trips: closed ones are appended to a database table, and the
+    result adds those still open.
+
+    The watermark rises record by record in broker order.  A later run reads new records
+    only, and open sessions carry on.
+    """
     url = _database(spark, data_dir, url, "green_trip_messages")
-    sessions = _route_sessions(spark, data_dir)
-    table = "route_sessions"
-    if table_exists(spark, url, table):
-        execute_statements(spark, url, [f"DELETE FROM {table}"])
-    sinks.keyed_insert(url, table, ["PULocationID", "DOLocationID", "session_start"])(sessions, 0)
-    return read_jdbc(spark, url, f"SELECT * FROM {table}")
+    out = _stream_dir(spark, data_dir, "green_trip_messages", "route_sessions")
+    state = carried.Carried(spark, f"{out}/state")
+    trips = _session_input(_topic(spark, data_dir, "green_trip_messages", None, stream=True))
+    run_stream(trips.writeStream.foreachBatch(carried.route_sessions_sink(state, url, "route_sessions", order=BROKER_ORDER)),
+               f"{out}/checkpoint", trigger)
+    still_open = carried.session_rows(state.latest("sessions", carried.SESSIONS).where("NOT closed"), 300)
+    return read_in_parts(spark, url, "route_sessions", "session_start").unionByName(still_open)
+
+
+def run_steps(query_builder, checkpoint: str) -> None:
+    """Run a stream over planned steps, one step per micro-batch, until all are done."""
+    query = query_builder.option("checkpointLocation", checkpoint).start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+
+def route_sessions_by_batch(spark: SparkSession, path: str, out: str, url: str, table: str = "live_route_sessions") -> DataFrame:
+    """Route sessions of a topic whose records say in which ``batch`` they arrived.
+
+    Every batch is one micro-batch.  A session is emitted once, with the batch that closed it,
+    also if the stream stops and starts again in between.
+    """
+    received = spark.read.parquet(path)
+    records = read_topic_steps(spark, path, steps_by_column(received, "batch"), f"{fresh_dir(spark, 'plans')}/steps")
+    numbers = F.broadcast(received.select("batch").distinct().withColumn("step", F.row_number().over(Window.orderBy("batch")) - 1))  # a row per batch
+    trips = _session_input(records, "step")
+    sink = carried.route_sessions_sink(carried.Carried(spark, f"{out}/state"), url, table, closing_column="step")
+    run_steps(trips.writeStream.foreachBatch(sink), f"{out}/checkpoint")
+    closed = read_in_parts(spark, url, table, "session_start")
+    return closed.join(numbers, closed.closed_in_batch == numbers.step).drop("closed_in_batch", "step").withColumnRenamed("batch", "closed_in_batch")
+
+
+def stream_route_sessions_live(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Route sessions of one live day of green trips, each emitted once, when it has closed."""
+    url = _database(configure(spark), data_dir, url, "green_trip_batches")
+    return route_sessions_by_batch(spark, table_path(data_dir, "green_trip_batches"), _stream_dir(spark, data_dir, "green_trip_batches", "live_sessions"), url)
+
+
+def replay_events_from_time(spark: SparkSession, data_dir: str, start_time: str = "2026-11-02 15:00:00", batch_size: int = 4000) -> DataFrame:
+    """Replay the event topic from a broker time (UTC) in batches of bounded size.
+
+    Each partition starts at its first record from that time on.  Every batch writes its decoded
+    events and its ledger rows to folders of its own, so a repeated batch adds nothing.
+    Returns the ledger: the offsets that each batch covered in each partition.
+    """
+    path = table_path(data_dir, "event_messages")
+    starting = F.col("timestamp") >= F.lit(start_time).cast("timestamp")
+    run = f"from-{''.join(c for c in start_time if c.isdigit())}-by-{batch_size}"
+    out = _stream_dir(configure(spark), data_dir, "event_messages", "replays", run)
+    return replay_in_steps(spark, path, steps_of_size(spark.read.parquet(path), batch_size, starting), out)
+
+
+def replay_in_steps(spark: SparkSession, path: str, steps: DataFrame, out: str) -> DataFrame:
+    """Write the decoded events of every planned step to ``out`` and return the ledger of offsets."""
+    records = read_topic_steps(spark, path, steps, f"{fresh_dir(spark, 'plans')}/steps")
+    schema = "partition int, first_offset long, last_offset long, records long, decoded long, batch long"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = f"{out}/events/batch={batch_id}"
+        msg.decode_events(batch).drop("timestamp").write.mode("overwrite").parquet(events)
+        spark.read.parquet(events).groupBy("partition").agg(
+            F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count("*").alias("records"),
+            F.count("event_timestamp").alias("decoded")).coalesce(1).write.mode("overwrite").parquet(f"{out}/ledger/batch={batch_id}")
+
+    if steps.isEmpty():
+        return spark.createDataFrame([], schema)
+    run_steps(records.writeStream.foreachBatch(write), f"{out}/checkpoint")
+    return spark.read.schema(schema).parquet(f"{out}/ledger").select("batch", *schema.replace(" int", "").replace(" long", "").split(", ")[:-1])
 
 
 def longest_session_streak(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -224,9 +224,10 @@ def decode_events(df: DataFrame) -> DataFrame:
     )
 
 
-def decode_green_trips(df: DataFrame) -> DataFrame:
-    """Green trip messages: times and passenger count stay text; ids and amounts typed."""
-    parsed = df.select("partition", "offset", "timestamp", loose_json(F.col("value"), GREEN_JSON_FIELDS).alias("j"))
+def decode_green_trips(df: DataFrame, *more: str) -> DataFrame:
+    """Green trip messages: times and passenger count stay text; ids and amounts typed.
+    Columns named in ``more`` are passed on."""
+    parsed = df.select("partition", "offset", "timestamp", *more, loose_json(F.col("value"), GREEN_JSON_FIELDS).alias("j"))
     return parsed.select(
         "partition",
         "offset",
@@ -236,8 +237,9 @@ def decode_green_trips(df: DataFrame) -> DataFrame:
         int_from_text(F.col("j.PULocationID")).alias("PULocationID"),
         int_from_text(F.col("j.DOLocationID")).alias("DOLocationID"),
         F.col("j.passenger_count").alias("passenger_count"),
-        F.trim(F.col("j.trip_distance")).try_cast("float").alias("trip_distance"),
-        F.trim(F.col("j.tip_amount")).try_cast("float").alias("tip_amount"),
+        float_from_text(F.col("j.trip_distance")).alias("trip_distance"),
+        float_from_text(F.col("j.tip_amount")).alias("tip_amount"),
+        *more,
     )
 
 
