@@ -63,6 +63,15 @@ def test_licences_come_from_the_nearest_folder(spark, tmp_path):
     assert got["q.py"] == got[None] == (None, None, None)
 
 
+def test_other_terms_end_inheritance(spark):
+    # Made-up files.
+    rows = [("LICENSE", "Released under the MIT License."), ("src/a.py", "code"), ("vendor/p/LICENSE", "All rights reserved. Proprietary and confidential."),
+            ("vendor/p/b.py", "code"), ("vendor/p/c.py", "Released under the zlib License."), ("vendor/q/LICENSE", ""), ("vendor/q/d.py", "code"), (None, "code")]
+    got = {r.path: r.licence for r in licenses.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"LICENSE": "MIT", "src/a.py": "MIT", "vendor/p/LICENSE": "unknown", "vendor/p/b.py": "unknown", "vendor/p/c.py": "Zlib",
+                   "vendor/q/LICENSE": "MIT", "vendor/q/d.py": "MIT", None: None}
+
+
 def test_related_licences_are_told_apart():
     gnu = ("This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {}General Public\n"
            "License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version.")

@@ -59,10 +59,23 @@ TEMPLATES = {
     "CC-BY-3.0": ["Licensed under CC BY 3.0.", "Creative Commons Attribution 3.0 Unported"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Creative Commons Attribution 4.0 International"],
+    "CC0-1.0": ["Released under CC0 1.0.", "Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0 Universal"],
+    "Zlib": [
+        "Released under the zlib License.",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
+    ],
+    "Unlicense": ["Released under the Unlicense.", "This is free and unencumbered software released into the public domain."],
+    "EPL-2.0": [
+        "Eclipse Public License - v 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003", "Distributed under the Boost Software License, Version 1.0."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"],
 }
 
-NOTICE = r"(?i)licen[cs]|creative commons|permission is hereby|permission to use|redistribut|free software"
+NOTICE = r"(?i)licen[cs]|creative commons|permission is hereby|permission to use|redistribut|free software|public domain|\bcc0\b"
+#: Licence of a licence file that no template resembles.
+UNKNOWN = "unknown"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 TERM = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 #: What tells related licences apart, besides their numbers.
@@ -152,13 +165,19 @@ def scan_licences(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     ``licence, similarity, origin, licence_folder``.  ``origin`` is ``notice`` if the file itself
     names its licence, ``folder`` if it comes from the licence file of the nearest folder above
     or around it, and null if neither is found.  If a folder has several licence files, the
-    closest match counts, then the first name.  Null paths and texts are allowed and inherit or
-    pass on nothing.  Columns of the new names are replaced.
+    closest match counts, then the first name.  A licence file with other terms is ``unknown``,
+    and so are the files that inherit from it.  Null paths inherit nothing, and a licence file
+    without text passes on nothing.  Columns of the new names are replaced.
     """
-    new = ("licence", "similarity", "origin", "licence_folder", "_folder")
+    new = ("licence", "similarity", "origin", "licence_folder", "_folder", "_grants")
     files = files.select(*[c for c in files.columns if c.lower() not in new])
-    own = own_licences(files, templates, least, text).withColumn("_folder", F.regexp_replace(path, "/?[^/]*$", "")).checkpoint()
-    named = own.where(F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE) & F.col("licence").isNotNull())
+    grants = F.regexp_extract(path, "[^/]*$", 0).rlike(LICENCE_FILE) & F.col(text).rlike(r"\S")
+    own = own_licences(files.withColumn("_grants", F.coalesce(grants, F.lit(False))), templates, least, text)
+    unknown = F.col("_grants") & F.col("licence").isNull()
+    own = own.withColumns({
+        "licence": F.when(unknown, UNKNOWN).otherwise(F.col("licence")), "similarity": F.when(unknown, 0.0).otherwise(F.col("similarity")),
+        "_folder": F.regexp_replace(path, "/?[^/]*$", "")}).checkpoint()
+    named = own.where("_grants")
     granted = named.groupBy(F.col("_folder").alias("above")).agg(F.min(F.struct((-F.col("similarity")).alias("order"), "licence")).alias("grant"))
 
     parts = F.split("_folder", "/")
