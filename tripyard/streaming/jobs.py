@@ -21,7 +21,7 @@ from tripyard.session import configure, fresh_dir, shared_dir
 from tripyard.sources.files import first_file_tag, read_table, table_path
 from tripyard.sources.jdbc import derby_url, read_in_parts
 from tripyard.sources.topic_stream import read_topic_steps, steps_by_column, steps_of_size
-from tripyard.streaming import carried, sinks, windows
+from tripyard.streaming import carried, landing, sinks, windows
 from tripyard.streaming import messages as msg
 
 BROKER_ORDER = ["timestamp", "partition", "offset"]
@@ -179,6 +179,14 @@ def stream_distinct_vendors(spark: SparkSession, data_dir: str, query_name: str
     return spark.sql(f"SELECT vendor_id FROM {name}")
 
 
+def land_ride_topics(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+    """The three ride topics in one typed table, and incomplete rides in a second one."""
+    records = msg.distinct_records(_topic(spark, data_dir, "ride_messages", None, stream=True))
+    out = _stream_dir(spark, data_dir, "ride_messages", "landed_rides")
+    run_stream(records.writeStream.foreachBatch(landing.ride_landing_sink(out)), f"{out}/checkpoint", trigger)
+    return landing.landed_rides(spark, out)
+
+
 def _database(spark: SparkSession, data_dir: str, url: str | None, table: str) -> str:
     return url or derby_url(_stream_dir(spark, data_dir, table, "database"), "events")
 
