@@ -19,11 +19,11 @@ def test_facts_broadcast_zones_and_stay_in_jvm(spark, medium_dir):
     assert "Python" not in p and "ArrowEval" not in p
 
 
-def test_dedupe_combines_map_side(spark, medium_dir):
+def test_dedupe_keeps_one_row_per_key_before_the_shuffle(spark, medium_dir):
     staged = staging.stage_trips(read_table(spark, medium_dir, "green_trips"), "green")
     p = plan(staged)
-    assert "partial_min(" in p and "Window" not in p
-    assert p.index("partial_min(") > p.index("Exchange hashpartitioning")
+    assert p.count("WindowGroupLimit") == 2
+    assert p.rindex("WindowGroupLimit") > p.index("Exchange hashpartitioning")  # plans list the last step first
 
 
 def test_period_filter_reaches_parquet(spark, medium_dir):

@@ -25,4 +25,4 @@ def test_null_total_blocks_the_mart(spark, small_dir):
     wh = Warehouse(spark, small_dir)
     facts = wh.trip_facts().withColumn("total_amount", F.lit(None).cast("decimal(18,2)"))
     with pytest.raises(PublicationBlocked):
-        wh.publish_revenue_mart(facts)
+        wh.publish_revenue_mart(marts.monthly_zone_revenue(facts))

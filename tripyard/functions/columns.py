@@ -191,13 +191,44 @@ def base_id(base_num: str | Column) -> Column:
 
     Drop the first character; the rest must be ASCII digits, read as n.  The prefix is
     ``s/`` when n is a multiple of 7, else ``a/`` when a multiple of 3, else ``e/``;
-    then n in lower-case hexadecimal, at least three digits.  Invalid input gives null, as do
-    numbers of over 36 digits, which no decimal holds.
+    then n in lower-case hexadecimal, at least three digits.  Invalid input gives null.
     """
     rest = F.substring(_col(base_num), 2, 1 << 30)
-    n = F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("decimal(36,0)"))
-    high, low = F.call_function("div", n, F.lit(1 << 60)), (n % (1 << 60)).cast("bigint")
-    prefix = F.when(n % 7 == 0, "s/").when(n % 3 == 0, "a/").otherwise("e/")
-    digits = F.lower(F.when(high == 0, F.hex(low)).otherwise(F.concat(F.hex(high), F.lpad(F.hex(low), 15, "0"))))
-    padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
-    return F.when(n.isNotNull(), F.concat(prefix, padded))
+    digits = F.when(rest.rlike(r"^[0-9]+\z"), F.regexp_replace(rest, "^0+(?=[0-9])", ""))
+    short = digits.try_cast("bigint")
+    left = F.when(short.isNotNull(), short % 21).otherwise(_remainder(digits, 21))
+    prefix = F.when(left % 7 == 0, "s/").when(left % 3 == 0, "a/").otherwise("e/")
+    written = F.lower(F.when(short.isNotNull(), F.hex(short)).otherwise(_long_hex(digits)))
+    padded = F.when(F.length(written) < 3, F.lpad(written, 3, "0")).otherwise(written)
+    return F.when(digits.isNotNull(), F.concat(prefix, padded))
+
+
+def _parts(digits: Column) -> Column:
+    """A decimal number as an array of nine-digit numbers, the highest first."""
+    filled = F.lpad(digits, (F.ceil(F.length(digits) / 9) * 9).cast("int"), F.lit("0"))
+    return F.transform(F.sequence(F.lit(1), F.length(filled), F.lit(9)), lambda i: F.substring(filled, i, F.lit(9)).cast("bigint"))
+
+
+def _remainder(digits: Column, divisor: int) -> Column:
+    return F.aggregate(_parts(digits), F.lit(0).cast("bigint"), lambda left, part: (left * 1_000_000_000 + part) % divisor)
+
+
+def _long_hex(digits: Column) -> Column:
+    """Hexadecimal of a decimal number of any length.
+
+    The number is held as words of 28 bits, the lowest first.  Each part multiplies them by a
+    billion and adds itself, with a carry from word to word.
+    """
+    words = F.array_repeat(F.lit(0).cast("bigint"), (F.length(digits) / 8 + 2).cast("int"))
+
+    def take_in(number: Column, part: Column) -> Column:
+        start = F.struct(F.array().cast("array<bigint>").alias("done"), part.alias("carry"))
+
+        def step(state: Column, word: Column) -> Column:
+            total = word * 1_000_000_000 + state["carry"]
+            return F.struct(F.array_append(state["done"], total.bitwiseAND((1 << 28) - 1)).alias("done"), F.shiftright(total, 28).alias("carry"))
+
+        return F.aggregate(number, start, step, lambda state: state["done"])
+
+    number = F.aggregate(_parts(digits), words, take_in)
+    return F.regexp_replace(F.array_join(F.transform(F.reverse(number), lambda w: F.lpad(F.hex(w), 7, "0")), ""), "^0+(?=.)", "")

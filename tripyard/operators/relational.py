@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.session import ensure_checkpoint_dir
+
 # Largest dimension we are willing to copy to every executor: rows, and bytes of values.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
@@ -64,21 +66,11 @@ def null_last_key(cols: Iterable[str | Column]) -> Column:
 def dedupe_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep one row per ``keys``: the first by ``order`` ascending, nulls last.
 
-    Written as a grouped ``min`` over one struct rather than ``row_number`` over a
-    window, so duplicates are combined map-side before the shuffle and a key holding a
-    large share of rows is reduced in every task instead of sorted in one.  The struct
-    holds a null flag and the value of each ordering column, then the remaining
-    columns, so the minimum is the survivor itself and no second copy of the row is
-    carried in the aggregation buffer.
+    Spark keeps only the first row of each key in every task before the shuffle, so a key
+    that holds a large share of the rows sends no more than one row per task.
     """
-    others = [c for c in df.columns if c not in keys and c not in order]
-    fields = []
-    for i, c in enumerate(order):
-        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
-    fields += [F.col(c).alias(c) for c in others]
-    first = F.min(F.struct(*fields)).alias("_row")
-    return df.groupBy(*keys).agg(first).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order) + others]) \
-        .select(*df.columns)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    return df.withColumn("_place", place).where("_place = 1").select(*df.columns)
 
 
 def join_lookup(
@@ -127,6 +119,40 @@ def rows_at_max(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col) == top.scalar())
 
 
+def percentiles_of_groups(df: DataFrame, keys: Sequence[str], col: str, ps: Sequence[float], num_ranges: int | None = None) -> DataFrame:
+    """Exact continuous percentiles ``p0, p1, ...`` of ``col`` per group, for groups of any size.
+
+    Values are counted first, and the counts are dealt over ranges in order of group and
+    value.  Every range numbers its own values after the total of the ranges before it, so no
+    task holds a whole group.  For values that mostly repeat, :func:`exact_percentiles` is
+    cheaper.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    value = F.col(col).cast("double")
+    counts = df.where(value.isNotNull()).groupBy(*keys, value.alias("_v")).agg(F.count("*").alias("_n"))
+    ranged = counts.repartitionByRange(n, *keys, "_v").withColumn("_range", F.spark_partition_id()).checkpoint()
+    by_group = Window.partitionBy(*keys)
+    totals = ranged.groupBy(*keys, "_range").agg(F.sum("_n").alias("_own")).select(
+        "*", F.sum("_own").over(by_group).alias("_all"),
+        F.coalesce(F.sum("_own").over(by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    totals = totals.select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col("_range").alias("_r"), "_all", "_before")
+    same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    end = F.col("_before") + F.sum("_n").over(Window.partitionBy("_range", *keys).orderBy("_v"))
+    placed = ranged.join(totals, [F.col("_range") == F.col("_r"), *same]).withColumn("_end", end)
+    found = []
+    for i, p in enumerate(ps):
+        place = F.lit(float(p)) * (F.col("_all") - 1)
+
+        def value_at(at: Column) -> Column:
+            return F.max(F.when((at >= F.col("_end") - F.col("_n")) & (at < F.col("_end")), F.col("_v")))
+
+        low, high, part = value_at(F.floor(place)), value_at(F.ceil(place)), F.max(place - F.floor(place))
+        found.append((low + (high - low) * part).alias(f"p{i}"))
+    return placed.groupBy(*keys).agg(*found)
+
+
 def exact_percentiles(values: Column, ps: Sequence[float]) -> list[Column]:
     """Continuous percentiles (interpolated at p*(n-1)) as doubles, one column per p.
 
@@ -152,12 +178,10 @@ def rank_desc(partition: Sequence[str], measure: str) -> tuple[Column, Column]:
 def percentile_over(df: DataFrame, keys: Sequence[str], col: str, p: float, name: str) -> DataFrame:
     """Every row with its group's exact percentile of ``col`` in column ``name``.
 
-    The percentile is a grouped aggregate (one small row per group, combined map-side)
-    joined back on the keys, so no group is ever gathered whole into one task as a
-    window over the group would.
+    The percentiles come from :func:`percentiles_of_groups` and are joined back on the keys,
+    so no group is ever gathered whole into one task as a window over the group would.
     """
-    (pct,) = exact_percentiles(F.col(col), [p])
-    per_group = df.groupBy(*keys).agg(pct.alias(name))
+    per_group = percentiles_of_groups(df, keys, col, [p]).withColumnRenamed("p0", name)
     renamed = per_group.select(*[F.col(k).alias(f"_g_{k}") for k in keys], name)
     cond = [df[k].eqNullSafe(F.col(f"_g_{k}")) for k in keys]
     return df.join(renamed, cond, "left").drop(*[f"_g_{k}" for k in keys])

@@ -7,6 +7,9 @@ what the model publishes (tables, views, files) in the shared folder named by
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tripyard.sinks.files import schema_location, write_repartitioned, write_sin
 from tripyard.sinks.jdbc import replace_rows
 from tripyard.sources.jdbc import derby_url, read_jdbc_table
 from tripyard.sources.files import dataset_tag, file_stats, read_table, table_path
+from tripyard.sources.footers import parquet_footers
 
 # Reference date for the recent-trips view when a job runs over the archived months.
 ARCHIVE_AS_OF = "2021-12-31"
@@ -72,7 +76,7 @@ def fhv_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per zone name and service; publication stops on a null total."""
     wh = Warehouse(spark, data_dir)
-    return wh.publish_revenue_mart(wh.trip_facts())
+    return wh.publish_revenue_mart(marts.monthly_zone_revenue(wh.trip_facts()))
 
 
 def quarterly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,20 +197,27 @@ def trip_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_mart_refresh(spark: SparkSession, data_dir: str, source_month: str = "2021-06") -> DataFrame:
-    """Publish the monthly revenue mart with the late files of ``source_month`` and report the
-    rows that differ from the mart without them.
+    """Bring the monthly revenue mart up to date with the late files of ``source_month`` and
+    report the rows that changed.
 
-    A late row can displace trips of other months, since staging keeps one row per vendor and
-    pickup time across files, so both marts are built from all staged trips.
+    Staging keeps one row per vendor and pickup time across files, so a late row can displace
+    trips of other months.  Only trips with a vendor and time that the late files hold are
+    staged again: their old share of the mart is taken out and their new one put in.  The
+    mart without the late files is built first, as the state to bring up to date.
     """
     wh = Warehouse(spark, data_dir)
+    is_late = month_of("source_file").eqNullSafe(F.lit(source_month))
+
+    def parts(pick) -> DataFrame:
+        return marts.revenue_parts(wh.trip_facts(*[staging.stage_trips(pick(s), s) for s in ("green", "yellow")]))
 
-    def earlier(service: str) -> DataFrame:
-        raw = wh.raw(f"{service}_trips")
-        return staging.stage_trips(raw.where(~month_of("source_file").eqNullSafe(F.lit(source_month))), service)
+    def touched(service: str) -> DataFrame:
+        raw, keys = wh.raw(f"{service}_trips"), ["VendorID", PICKUP[service]]
+        return raw.join(raw.where(is_late).select(*keys).distinct(), keys, "left_semi")
 
-    before = marts.monthly_zone_revenue(wh.trip_facts(earlier("green"), earlier("yellow")))
-    return marts.revenue_changes(before, wh.publish_revenue_mart(wh.trip_facts()))
+    before = wh.publish_core("monthly_zone_revenue_parts", parts(lambda s: wh.raw(f"{s}_trips").where(~is_late)))
+    after = marts.adjusted_parts(before, removed=parts(lambda s: touched(s).where(~is_late)), added=parts(touched))
+    return marts.revenue_changes(marts.revenue_from_parts(before), wh.publish_revenue_mart(marts.revenue_from_parts(after)))
 
 
 def build_trip_marts(spark: SparkSession, data_dir: str, as_of: str | None = ARCHIVE_AS_OF) -> DataFrame:
@@ -226,6 +237,11 @@ def _out(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return shared_dir(spark, "reports", folder_tag(data_dir), *parts)
 
 
+def _new_out(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path for this run of a report, so that results of earlier runs stay readable."""
+    return f"{_out(spark, data_dir, name)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def distance_bands(spark: SparkSession, data_dir: str, start: str = "2019-10-01 00:00:00",
                    end: str = "2019-11-01 00:00:00") -> DataFrame:
     """Green trips per distance band within a period (both ends inclusive)."""
@@ -306,7 +322,7 @@ def monthly_location_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per pickup location and service, written as a single file."""
     return monthly_location_revenue_report(
         spark, table_path(data_dir, "green_trips"), table_path(data_dir, "yellow_trips"),
-        output=_out(spark, data_dir, "monthly_location_revenue"))
+        output=_new_out(spark, data_dir, "monthly_location_revenue"))
 
 
 HOURLY_SINCE = "2020-01-01 00:00:00"
@@ -316,7 +332,7 @@ PICKUP = {"green": "lpep_pickup_datetime", "yellow": "tpep_pickup_datetime"}
 def _hourly(spark: SparkSession, data_dir: str, since: str) -> dict[str, DataFrame]:
     written = {}
     for service, pickup in PICKUP.items():
-        path = _out(spark, data_dir, f"hourly_{service}")
+        path = _new_out(spark, data_dir, f"hourly_{service}")
         reports.hourly_zone_revenue(_raw(spark, data_dir, f"{service}_trips"), pickup, since) \
             .write.mode("overwrite").parquet(path)
         written[service] = spark.read.parquet(path)
@@ -333,7 +349,7 @@ def hourly_service_comparison(spark: SparkSession, data_dir: str, since: str = H
     """Green and yellow hourly revenue side by side with zone details, written as Parquet."""
     hourly = _hourly(spark, data_dir, since)
     joined = reports.hourly_service_comparison(hourly["green"], hourly["yellow"], _raw(spark, data_dir, "taxi_zones"))
-    path = _out(spark, data_dir, "hourly_comparison")
+    path = _new_out(spark, data_dir, "hourly_comparison")
     joined.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -378,7 +394,7 @@ def backfill_trip_months(spark: SparkSession, data_dir: str, start: str = "2019-
     """Land yellow, green and for-hire months into one lake; rows landed per month."""
     sources = {s: _raw(spark, data_dir, f"{s}_trips") for s in ("yellow", "green", "fhv")}
     roots = ingest.backfill(sources, _out(spark, data_dir, "lake"), start, end, as_of)
-    return ingest.lake_month_counts(spark, roots)
+    return ingest.lake_month_counts(spark, roots).checkpoint()  # a rerun replaces the files
 
 
 def trip_counts_by_service_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -442,6 +458,31 @@ def layout_scan_footprint(spark: SparkSession, data_dir: str, start: str = "2021
         layout.scan_footprint(spark.table(partitioned), "partitioned_by_dropoff_date", in_range))
 
 
+def vendor_trips_by_layout_bytes(spark: SparkSession, data_dir: str, vendor: int = 1, start: str = "2019-06-01", end: str = "2020-12-31") -> DataFrame:
+    """Row groups, rows and bytes that one vendor's trip count over a pickup date range reads on
+    the plain yellow table and on the one partitioned by pickup date and clustered by vendor."""
+    plain = _yellow_layout(spark, data_dir, "yellow_plain")
+    dated = _yellow_layout(spark, data_dir, "yellow_by_pickup_date", "tpep_pickup_datetime", "pickup_date")
+    first, after = (dt.datetime.fromisoformat(d) - dt.datetime(1970, 1, 1) for d in (start, end))
+    times = (first // dt.timedelta(microseconds=1), (after + dt.timedelta(days=1)) // dt.timedelta(microseconds=1) - 1)
+    is_vendor = {"VendorID": (vendor, vendor)}
+    date = F.regexp_extract("file_path", r"pickup_date=(\d{4}-\d{2}-\d{2})", 1)
+    footers = [parquet_footers(spark, layout.table_folder(spark, t)) for t in (plain, dated)]
+    return layout.read_footprint(footers[0], "plain", ["VendorID", "tpep_pickup_datetime"], is_vendor | {"tpep_pickup_datetime": times}).unionByName(
+        layout.read_footprint(footers[1].where(date.between(start, end)), "partitioned_by_pickup_date", ["VendorID"], is_vendor))
+
+
+def cluster_trips_by_both_zones(spark: SparkSession, data_dir: str, rows_per_block: int = 10_000) -> DataFrame:
+    """Store yellow trips clustered by pickup and dropoff zone at once, and report the rows that a
+    filter for each single zone reads."""
+    configure(spark)
+    database = schema_location(spark, _out(spark, data_dir, "layout"), f"layout_{folder_tag(data_dir)}")
+    columns = ["PULocationID", "DOLocationID"]
+    table = layout.write_clustered_by_both(_raw(spark, data_dir, "yellow_trips"), f"{database}.yellow_by_zones", *columns, rows_per_block)
+    footers = parquet_footers(spark, layout.table_folder(spark, table))
+    return layout.rows_read_per_value(footers, spark.table(table), columns).select("column_name", F.col("value").cast("int").alias("zone_id"), "trips", "rows_read")
+
+
 def vendors_in_period(spark: SparkSession, data_dir: str, start: str = "2019-06-01", end: str = "2019-06-30") -> DataFrame:
     """Distinct yellow vendors with a pickup dated in the range."""
     return layout.vendors_in_period(_raw(spark, data_dir, "yellow_trips"), "tpep_pickup_datetime", start, end)
@@ -464,7 +505,7 @@ def partition_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_file_stats(spark: SparkSession, data_dir: str, n_files: int = 4) -> DataFrame:
     """Write yellow trips as ``n_files`` Parquet files and report each file's size and rows."""
-    path = _out(spark, data_dir, "yellow_dataset")
+    path = _new_out(spark, data_dir, "yellow_dataset")
     write_repartitioned(_raw(spark, data_dir, "yellow_trips"), path, n_files)
     stats = file_stats(spark.read.parquet(path))
     return stats.select(F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "file_size", "rows")

@@ -52,6 +52,40 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     )
 
 
+REVENUE_KEYS = {"revenue_zone": "string", "revenue_month": "timestamp", "service_type": "string"}
+MEANS = {"passenger_count": "avg_monthly_passenger_count", "trip_distance": "avg_monthly_trip_distance"}
+SUMMED = [*[source for _, source in REVENUE_PARTS], *MEANS]
+
+
+def revenue_parts(facts: DataFrame) -> DataFrame:
+    """What the monthly revenue mart adds up: trips, and the sum and number of each measure.
+
+    Unlike the mart, these can be brought up to date by adding and taking away trips.
+    """
+    sums = [F.sum(c).cast("decimal(28,2)").alias(c) for c in SUMMED]
+    return facts.groupBy(
+        F.col("pickup_zone").alias("revenue_zone"), F.date_trunc("month", F.col("pickup_datetime")).alias("revenue_month"), F.col("service_type"),
+    ).agg(F.count("tripid").alias("trips"), *sums, *[F.count(c).alias(f"n_{c}") for c in SUMMED])
+
+
+def adjusted_parts(parts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
+    """Parts of the mart after some trips were taken out and others put in."""
+    numbers = ["trips", *SUMMED, *[f"n_{c}" for c in SUMMED]]
+    less = removed.select(*REVENUE_KEYS, *[(-F.col(c)).alias(c) for c in numbers])
+    both = parts.unionByName(less).unionByName(added).groupBy(*REVENUE_KEYS)
+    return both.agg(*[F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in numbers]).where("trips > 0")
+
+
+def revenue_from_parts(parts: DataFrame) -> DataFrame:
+    """The monthly revenue mart, as :func:`monthly_zone_revenue` gives it."""
+    def total(c: str):
+        return F.when(F.col(f"n_{c}") > 0, F.col(c))
+
+    return parts.select(
+        *REVENUE_KEYS, *[total(source).alias(f"revenue_monthly_{name}") for name, source in REVENUE_PARTS], F.col("trips").alias("total_monthly_trips"),
+        *[(total(c).cast("double") / F.nullif(f"n_{c}", F.lit(0))).alias(name) for c, name in MEANS.items()])
+
+
 def quarterly_revenue_growth(facts: DataFrame) -> DataFrame:
     """Revenue per service and quarter, the same quarter a year earlier, and growth in percent.
 

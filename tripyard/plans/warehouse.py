@@ -79,13 +79,12 @@ class Warehouse:
     def publish_staging(self, model: str, df: DataFrame) -> DataFrame:
         return materialize(df, model, "view", "staging", self.core, self.stage)
 
-    def publish_revenue_mart(self, facts: DataFrame) -> DataFrame:
+    def publish_revenue_mart(self, mart: DataFrame) -> DataFrame:
         """Publish the monthly zone revenue mart unless its error check fails.
 
         The mart is checkpointed first (it is small: zones x months x services), so the
         check and the write read the same rows without recomputing the facts.
         """
-        mart = marts.monthly_zone_revenue(facts)
         stored = mart.checkpoint(eager=True)
         failures = quality.count_null(stored, "revenue_monthly_total_amount")
         if failures > 0:
@@ -93,7 +92,7 @@ class Warehouse:
         return self.publish_core("monthly_zone_revenue", stored)
 
     def quality_report(self, green: DataFrame | None = None, mart: DataFrame | None = None) -> DataFrame:
-        green = green if green is not None else self.stage_green()
+        green = green if green is not None else self._written(self.stage_green())
         if mart is None:
             mart = marts.monthly_zone_revenue(self.trip_facts(green=green))
         return quality.staging_report(green, self.raw("taxi_zones"), mart)
@@ -130,7 +129,7 @@ class Warehouse:
         if blocking:
             raise PublicationBlocked("an error-severity check failed; marts were not published")
 
-        revenue = self.publish_revenue_mart(facts)
+        revenue = self.publish_revenue_mart(marts.monthly_zone_revenue(facts))
         report.append(("monthly_zone_revenue", "core", "table", revenue.count()))
         for model, df in (
             ("quarterly_revenue_growth", marts.quarterly_revenue_growth(facts)),

@@ -64,6 +64,7 @@ def publish_table(
     sort_within: Sequence[str] = (),
     fmt: str = "parquet",
     location: str | None = None,
+    max_rows_per_file: int = 0,
 ) -> str:
     """Replace a catalog table with ``df``.
 
@@ -82,7 +83,7 @@ def publish_table(
     out = df
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.format(fmt)
+    writer = out.write.format(fmt).option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)

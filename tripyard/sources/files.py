@@ -113,11 +113,19 @@ def schema_report(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def external_table(
-    spark: SparkSession, name: str, path: str, schema: StructType | None = None, fmt: str = "parquet"
+    spark: SparkSession, name: str, path: str | Sequence[str], schema: StructType | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Register (or replace) a catalog table over existing files and return it."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+    """Register (or replace) a catalog table over existing files and return it.
+
+    Several paths, which may hold wildcards, become one view over all their files.  Columns
+    then come from the files or from ``schema``, by name.
+    """
+    if isinstance(path, str):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
+        return spark.table(name)
+    columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema) if schema else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS " + " UNION ALL ".join(f"SELECT {columns} FROM {fmt}.`{p}`" for p in path))
     return spark.table(name)
 
 

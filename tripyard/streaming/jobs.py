@@ -130,7 +130,7 @@ def stream_vendor_running_count(spark: SparkSession, data_dir: str, trigger: dic
     out = _stream_dir(spark, data_dir, "ride_messages", "vendor_running_count")
     run_stream(counts.writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
-    return spark.read.parquet(f"{out}/result")
+    return sinks.latest_snapshot(spark, f"{out}/result")
 
 
 def _sliding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str, trigger: di
     out = _stream_dir(spark, data_dir, "ride_messages", "vendor_sliding_counts")
     run_stream(_sliding(spark, data_dir).writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
          f"{out}/checkpoint", trigger)
-    return spark.read.parquet(f"{out}/result")
+    return sinks.latest_snapshot(spark, f"{out}/result")
 
 
 def _encode_window_counts(df: DataFrame) -> DataFrame:
