@@ -7,12 +7,62 @@ import datetime as dt
 import json
 import struct
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tripyard.functions.avro import decode_record, encode_record, zigzag_varint
+from tripyard.functions.avro import MAGIC, decode_records, encode_records
 from tripyard.streaming import messages as msg
 
 
+# One record at a time, to compare with.
+
+def zigzag_varint(n: int) -> bytes:
+    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
+    out = bytearray()
+    while True:
+        b = z & 0x7F
+        z >>= 7
+        if z:
+            out.append(b | 0x80)
+        else:
+            out.append(b)
+            return bytes(out)
+
+
+def read_varint(buf: bytes, pos: int) -> tuple[int, int]:
+    shift = z = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        z |= (b & 0x7F) << shift
+        if not b & 0x80:
+            break
+        shift += 7
+    return (z >> 1) ^ -(z & 1), pos
+
+
+def encode_record(schema_id: int, kinds, values) -> bytes:
+    parts = [MAGIC, struct.pack(">I", schema_id)]
+    for kind, v in zip(kinds, values):
+        parts.append(zigzag_varint(int(v)) if kind == "int" else struct.pack("<f", float(v)))
+    return b"".join(parts)
+
+
+def decode_record(kinds, message) -> tuple[int, list]:
+    """Return the schema id and field values of one framed record."""
+    schema_id = struct.unpack(">I", message[1:5])[0]
+    pos, out = 5, []
+    for kind in kinds:
+        if kind == "int":
+            v, pos = read_varint(message, pos)
+        else:
+            v = struct.unpack("<f", message[pos:pos + 4])[0]
+            pos += 4
+        out.append(v)
+    return schema_id, out
+
+
 def records(spark, values, key=None, topic="t"):
     rows = [(key.encode() if key else None, v.encode() if v is not None else None, topic, 0, i,
              dt.datetime(2024, 1, 1), 0) for i, v in enumerate(values)]
@@ -100,3 +150,20 @@ def test_avro_decode_matches_broker_dump(spark, medium_dir):
     for row in decoded[:50]:
         assert row.key_vendor_id == row.vendor_id
     assert len(decoded) == dump.where("value IS NOT NULL").count()
+
+
+def test_whole_columns_are_coded_like_single_records():
+    # Made-up records.
+    draw = np.random.default_rng(5)
+    edges = [0, 1, -1, 63, 64, -64, -65, 8191, 8192, 2**31 - 1, -(2**31)]
+    whole = np.array(edges + draw.integers(-(2**31), 2**31, 500).tolist(), np.int32)
+    part = draw.standard_normal(len(whole)).astype(np.float32)
+    kinds = ["int", "float", "int"]
+    coded = encode_records(17, kinds, [whole, part, whole[::-1]])
+    assert coded.to_pylist() == [encode_record(17, kinds, r) for r in zip(whole.tolist(), part.tolist(), whole[::-1].tolist())]
+    for messages in (coded, coded.slice(7, 20)):
+        columns, complete = decode_records(kinds, messages)
+        assert complete.all()
+        assert list(zip(*(c.tolist() for c in columns))) == [tuple(decode_record(kinds, m)[1]) for m in messages.to_pylist()]
+    cut = pa.array([m[:n] for m in coded.to_pylist()[:20] for n in range(len(m))], pa.binary())
+    assert not decode_records(kinds, cut)[1].any()

@@ -3,7 +3,7 @@
 A framed message is a zero byte, a 4-byte big-endian schema id, then the Avro binary
 encoding of a flat record: ``int`` fields as zig-zag variable-length integers and
 ``float`` fields as 4 little-endian bytes.  Spark's own ``from_avro``/``to_avro`` need
-an extra package; these Arrow-batched pandas UDFs cover the fixed ride schemas only.
+an extra package; these functions code whole Arrow batches and cover flat ride schemas only.
 """
 
 from __future__ import annotations
@@ -12,64 +12,76 @@ import sys
 import struct
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import FloatType, IntegerType, StructType
 
 MAGIC = b"\x00"
+#: Most bytes of a 32-bit integer.
+INT_BYTES = 5
 
 # Python workers need this module's task code; ship it with the task (by value) so
 # executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def zigzag_varint(n: int) -> bytes:
-    z = ((n << 1) ^ (n >> 63)) & 0xFFFFFFFFFFFFFFFF
-    out = bytearray()
-    while True:
-        b = z & 0x7F
-        z >>= 7
-        if z:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return bytes(out)
-
-
-def read_varint(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = z = 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        z |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-    return (z >> 1) ^ -(z & 1), pos
-
-
-def encode_record(schema_id: int, kinds: Sequence[str], values: Sequence) -> bytes:
-    parts = [MAGIC, struct.pack(">I", schema_id)]
-    for kind, v in zip(kinds, values):
-        parts.append(zigzag_varint(int(v)) if kind == "int" else struct.pack("<f", float(v)))
-    return b"".join(parts)
+def encode_records(schema_id: int, kinds: Sequence[str], columns: Sequence[np.ndarray]) -> pa.Array:
+    """Framed records of whole columns.
 
-
-def decode_record(kinds: Sequence[str], message: bytes) -> tuple[int, list]:
-    """Return the schema id and field values of one framed record."""
-    schema_id = struct.unpack(">I", message[1:5])[0]
-    pos, out = 5, []
+    Every record has a row of bytes, wide enough for the longest, and a mask of those it uses.
+    """
+    rows = len(columns[0])
+    header = np.frombuffer(MAGIC + struct.pack(">I", schema_id), np.uint8)
+    parts, used = [np.tile(header, (rows, 1))], [np.ones((rows, len(header)), bool)]
+    for kind, column in zip(kinds, columns):
+        if kind == "int":
+            whole = column.astype(np.int64)
+            number = ((whole << 1) ^ (whole >> 63)).astype(np.uint64)
+            groups = number[:, None] >> (np.uint64(7) * np.arange(INT_BYTES, dtype=np.uint64))
+            wanted = np.column_stack([np.ones(rows, bool), groups[:, 1:] > 0, np.zeros(rows, bool)])
+            parts.append(((groups & np.uint64(0x7F)) | wanted[:, 1:] * np.uint64(0x80)).astype(np.uint8))  # the top bit says that more follow
+            used.append(wanted[:, :-1])
+        else:
+            parts.append(np.ascontiguousarray(column, "<f4").view(np.uint8).reshape(rows, 4))
+            used.append(np.ones((rows, 4), bool))
+    data, mask = np.hstack(parts), np.hstack(used)
+    ends = np.concatenate([[0], np.cumsum(mask.sum(axis=1))]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(data[mask])])
+
+
+def decode_records(kinds: Sequence[str], messages: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """Field columns of framed records, and which records are whole.
+
+    All records are read at once, field by field, each from its own place in the data.
+    """
+    starts = np.frombuffer(messages.buffers()[1], np.int32)[messages.offset:messages.offset + len(messages) + 1]
+    buffer = messages.buffers()[2]
+    data = np.append(np.frombuffer(buffer, np.uint8) if buffer else np.zeros(0, np.uint8), np.zeros(8, np.uint8))
+    place, end, columns = starts[:-1].astype(np.int64) + 5, starts[1:].astype(np.int64), []
+    whole = place <= end
     for kind in kinds:
+        place = np.minimum(place, len(data) - 8)
+        near = data[place[:, None] + np.arange(INT_BYTES)]
         if kind == "int":
-            v, pos = read_varint(message, pos)
+            last = near < 0x80
+            size = last.argmax(axis=1) + 1
+            whole &= last.any(axis=1)
+            taken = np.arange(INT_BYTES) < size[:, None]
+            number = (((near & 0x7F).astype(np.int64) << (7 * np.arange(INT_BYTES))) * taken).sum(axis=1)
+            value = (number >> 1) ^ -(number & 1)
+            columns.append(value.astype(np.int32))
+            whole &= columns[-1] == value
         else:
-            v = struct.unpack("<f", message[pos:pos + 4])[0]
-            pos += 4
-        out.append(v)
-    return schema_id, out
+            size = 4
+            columns.append(np.ascontiguousarray(near[:, :4]).view("<f4").ravel())
+        place = place + size
+        whole &= place <= end
+    return columns, whole
 
 
 def _kinds(schema: StructType) -> list[str]:
@@ -88,10 +100,9 @@ def to_framed_avro(schema: StructType, schema_id: int, *cols: Column) -> Column:
     """Framed Avro bytes of the record built from ``cols`` (in schema order, none null)."""
     kinds = _kinds(schema)
 
-    @pandas_udf("binary")
-    def encode(*series: pd.Series) -> pd.Series:
-        rows = zip(*[s.tolist() for s in series])
-        return pd.Series([encode_record(schema_id, kinds, row) for row in rows], dtype=object)
+    @arrow_udf("binary")
+    def encode(*columns: pa.Array) -> pa.Array:
+        return encode_records(schema_id, kinds, [c.to_numpy(zero_copy_only=False) for c in columns])
 
     return encode(*cols)
 
@@ -99,18 +110,11 @@ def to_framed_avro(schema: StructType, schema_id: int, *cols: Column) -> Column:
 def from_framed_avro(schema: StructType, col: Column) -> Column:
     """The record fields of framed Avro bytes as a struct; null bytes give a null
     struct, and malformed bytes a struct of nulls."""
-    kinds = _kinds(schema)
-    names = schema.fieldNames()
-    empty = [None] * len(names)
-
-    @pandas_udf(schema)
-    def decode(messages: pd.Series) -> pd.DataFrame:
-        rows = []
-        for m in messages.tolist():
-            try:
-                rows.append(decode_record(kinds, bytes(m))[1] if m is not None else empty)
-            except (struct.error, IndexError, ValueError):
-                rows.append(empty)
-        return pd.DataFrame(rows, columns=names)
+    kinds, names = _kinds(schema), schema.fieldNames()
+
+    @arrow_udf(schema)
+    def decode(messages: pa.Array) -> pa.Array:
+        columns, whole = decode_records(kinds, pc.fill_null(messages, b""))
+        return pa.StructArray.from_arrays([pa.array(c, mask=~whole) for c in columns], names)
 
     return F.when(col.isNotNull(), decode(col))
