@@ -133,18 +133,21 @@ def stream_vendor_running_count(spark: SparkSession, data_dir: str, trigger: dic
     return sinks.latest_snapshot(spark, f"{out}/result")
 
 
-def _sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return windows.sliding_count(_ride_stream(spark, data_dir), "tpep_pickup_datetime", "vendor_id",
-                                 "10 minutes", "5 minutes")
+def _count_panes(spark: SparkSession, data_dir: str, out: str, trigger: dict | None, publish=None) -> carried.Carried:
+    """Count delimited rides per five minutes and vendor, and hand changed windows to ``publish``."""
+    rides = msg.decode_delimited(_topic(spark, data_dir, "ride_messages", "rides_csv", stream=True)).withColumnRenamed("tpep_pickup_datetime", "event_time")
+    state = carried.Carried(spark, f"{out}/state")
+    run_stream(rides.writeStream.foreachBatch(carried.pane_counts_sink(state, "10 minutes", "5 minutes", publish)), f"{out}/checkpoint", trigger)
+    return state
 
 
 def stream_vendor_sliding_counts(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Rides per vendor in 10-minute windows sliding every 5 minutes, without a lateness
-    limit (state grows with the number of windows)."""
-    out = _stream_dir(spark, data_dir, "ride_messages", "vendor_sliding_counts")
-    run_stream(_sliding(spark, data_dir).writeStream.outputMode("complete").foreachBatch(sinks.parquet_snapshot(f"{out}/result")),
-         f"{out}/checkpoint", trigger)
-    return sinks.latest_snapshot(spark, f"{out}/result")
+    """Rides per vendor in 10-minute windows sliding every 5 minutes, without a lateness limit.
+
+    The stream counts per five minutes, and windows are added up when they are read.
+    """
+    panes = _count_panes(spark, data_dir, _stream_dir(spark, data_dir, "ride_messages", "vendor_sliding_counts"), trigger)
+    return carried.sliding_totals(panes.all("panes", carried.PANES), "10 minutes", "5 minutes")
 
 
 def _encode_window_counts(df: DataFrame) -> DataFrame:
@@ -155,15 +158,13 @@ def _encode_window_counts(df: DataFrame) -> DataFrame:
 
 
 def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Sliding per-vendor counts published as delimited messages (update mode).
+    """Sliding per-vendor counts published as delimited messages, whenever they change.
 
     The returned view of the topic keeps the last message per key and window, as a
     compacted topic would.
     """
     out = _stream_dir(spark, data_dir, "ride_messages", "ride_counts_topic")
-    run_stream(_sliding(spark, data_dir).writeStream.outputMode("update")
-         .foreachBatch(sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts)),
-         f"{out}/checkpoint", trigger)
+    _count_panes(spark, data_dir, out, trigger, sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts))
     log = spark.read.parquet(f"{out}/log/topic=ride_counts")
     window = F.substring_index("value", ", ", 2)
     return log.groupBy("key", window.alias("_w")).agg(F.max_by("value", "batch_id").alias("value")).select("key", "value")
