@@ -1,15 +1,15 @@
 """Remove fuzzy repeats of lines across a corpus.
 
 Lines are normalised and get keys made of parts of their letters and of samples of their words.
-Lines that share a key are candidates, the edit similarity of their texts decides, and of every
-connected group of lines one occurrence stays.
+Lines that share a key and have near SimHash fingerprints are candidates, the edit similarity of
+their texts decides, and of every connected group of lines one occurrence stays.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from itertools import combinations
-from math import ceil
+from math import ceil, pi
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.words import slices, split_words, text_hashes
+from tripyard.llm.words import set_bits, slices, split_words, text_hashes
 
 LONG_WORD = 4
 SAMPLED_WORDS = 8
 SAMPLES = 6
 SAMPLE_SIZE = 4
 FEW_EDITS = 2
+RUN = 4
+CHANGES = 4
+SPREAD = 12
+SKIPPED = 6
 MAP_BITS = 26
 PUNCTUATION = """.,;:!?"'()[]{}<>|/\\#*$%&+=-_~`^@"""
 FACTORS = np.random.default_rng(7).integers(1, 1 << 62, (SAMPLES, SAMPLE_SIZE), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -112,8 +116,11 @@ def candidate_keys(lines: pa.ListArray, texts: pa.Array, least: float) -> pa.Arr
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat.view(np.int64)))
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a whole column of the table at a time in one long integer."""
+def edit_distance(a: str, b: str, most: int | None = None) -> int:
+    """Levenshtein distance, a whole column of the table at a time in one long integer.
+
+    Beyond ``most``, any number above it may be returned.
+    """
     start, shorter = 0, min(len(a), len(b))
     while start < shorter and a[start] == b[start]:
         start += 1
@@ -128,11 +135,15 @@ def edit_distance(a: str, b: str) -> int:
         places[c] = places.get(c, 0) | 1 << i
     full, top = (1 << len(a)) - 1, 1 << (len(a) - 1)
     up, down, distance = full, 0, len(a)
+    hopeless = len(b) + (len(a) + len(b) if most is None else most)
     for c in b:
+        hopeless -= 1
         same = places.get(c, 0)
         level = (((same & up) + up) ^ up) | same | down
         rise, fall = down | (full & ~(level | up)), up & level
         distance += bool(rise & top) - bool(fall & top)
+        if distance > hopeless:  # each letter left lowers the distance by one at most
+            return distance
         rise, fall = (rise << 1 | 1) & full, (fall << 1) & full
         up, down = fall | (full & ~(level | rise)), rise & level
     return distance
@@ -143,43 +154,86 @@ def allowed_edits(longest: int, least: float) -> int:
     return int(longest - least * longest + 1e-9)
 
 
+def word_edits(own: list[str], other: list[str]) -> int:
+    """Letters to change if both lines are read word by word and go on at the next place where
+    they agree.  Never less than the edit distance, and much faster to find."""
+    i = j = edits = 0
+    while i < len(own) and j < len(other):
+        if own[i] == other[j]:
+            i, j = i + 1, j + 1
+            continue
+        for skipped in range(1, SKIPPED + 1):
+            n = next((n for n in range(skipped + 1) if own[i + n:i + n + 1] == other[j + skipped - n:j + skipped - n + 1] != []), None)
+            if n is not None:
+                break
+        else:
+            break
+        edits += max(sum(map(len, own[i:i + n])) + n, sum(map(len, other[j:j + skipped - n])) + skipped - n)
+        i, j = i + n, j + skipped - n
+    return edits + max(sum(map(len, own[i:])) + len(own) - i, sum(map(len, other[j:])) + len(other) - j)
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether the edit distance leaves at least ``least`` of the longer line."""
     edits = allowed_edits(max(len(a), len(b)), least)
     if abs(len(a) - len(b)) > edits:
         return False
-    own, other = a.split(" "), b.split(" ")
-    if len(own) == len(other) and sum(max(len(x), len(y)) for x, y in zip(own, other) if x != y) <= edits:
-        return True  # replacing word by word is enough, which is far cheaper to tell
-    return edit_distance(a, b) <= edits
-
-
-def link_members(members: list[tuple[int, int, str]], least: float) -> list[tuple[int, int]]:
-    """Links that connect all similar members ``(id, side, text)`` of different sides, or of
-    any side if there is one only.  Members already connected aren't compared again."""
-    group, links, sides = list(range(len(members))), [], len({m[1] for m in members})
-
-    def root(i):
-        while group[i] != i:
-            group[i] = i = group[group[i]]
-        return i
-
-    for i, (a, side, text) in enumerate(members):
-        for j in range(i):
-            b, other, earlier = members[j]
-            if (sides == 1 or side != other) and root(i) != root(j) and similar(text, earlier, least):
-                group[root(i)] = root(j)
-                links.append((a, b))
+    return word_edits(a.split(" "), b.split(" ")) <= edits or edit_distance(a, b, edits) <= edits
+
+
+def fingerprints(lines: pa.Array) -> np.ndarray:
+    """A SimHash of 128 bits for every line, made of all runs of ``RUN`` bytes."""
+    lines = lines.combine_chunks() if isinstance(lines, pa.ChunkedArray) else lines
+    gap = "\0" * (RUN - 1)  # so that every line has runs of its own
+    data = np.frombuffer(gap.join(["", *lines.to_pylist(), ""]).encode(), np.uint8).astype(np.uint64)
+    size = pc.binary_length(lines).to_numpy(zero_copy_only=False).astype(np.int64) + RUN - 1
+    end = int(size.sum())
+    owner, runs = np.repeat(np.arange(len(size)), size), np.zeros(end, np.uint64)
+    for place in range(RUN):
+        runs |= data[place:place + end] << np.uint64(8 * place)
+    prints = np.zeros((len(size), 2), np.uint64)
+    for half, factor in enumerate(FACTORS[0, :2]):
+        hashes = (runs + np.uint64(1)) * factor
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * factor
+        ones = set_bits(hashes ^ (hashes >> np.uint64(29)), owner, len(size))
+        prints[:, half] = np.packbits(2 * ones > size[:, None], axis=1).view(">u8").ravel()
+    return prints
+
+
+def near_bits(sizes: np.ndarray, max_bits: int) -> np.ndarray:
+    """In how many bits the fingerprints of similar lines of these sizes may differ.
+
+    That is ``max_bits``, or what ``CHANGES`` changed letters make likely in a short line.
+    """
+    kept = np.clip(1 - CHANGES * RUN / (sizes + RUN - 1), 0, 1)
+    return np.maximum(max_bits, 128 * np.arccos(kept) / pi + SPREAD)
+
+
+def link_members(ids: list[int], sides: np.ndarray, plain: list[str], prints: np.ndarray, compared: list[frozenset], least: float, max_bits: int) -> list[tuple[int, int]]:
+    """Links that connect all similar lines of different sides, or of any side if there is one only.
+
+    Lines whose fingerprints differ too much aren't compared, nor are lines that are connected
+    already or that share an entry of ``compared``.
+    """
+    most = near_bits(np.array([len(x) for x in plain]), max_bits)
+    group, links, one_side = np.arange(len(ids)), [], len(np.unique(sides)) == 1
+    for i in range(1, len(ids)):
+        near = np.bitwise_count(prints[:i] ^ prints[i]).sum(axis=1) <= most[i]
+        rows = np.flatnonzero(near if one_side else near & (sides[:i] != sides[i]))
+        while len(rows := rows[group[rows] != group[i]]):
+            if compared[i].isdisjoint(compared[rows[0]]) and similar(plain[i], plain[rows[0]], least):
+                links.append((ids[i], ids[rows[0]]))
+                group[group == group[i]] = group[rows[0]]
+            rows = rows[1:]
     return links
 
 
-def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, crowd: int, chunk: int) -> DataFrame:
+def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, max_bits: int, crowd: int, chunk: int) -> DataFrame:
     """Links ``a, b`` between the hashes of different lines whose texts are similar.
 
-    ``lines`` has ``line, keys``, and candidates share a key.  Where over ``crowd`` lines share
-    one, not all pairs are compared:
-    the lines are dealt into chunks of about ``chunk``, and every two chunks meet in a group of
-    their own, which compares only lines that aren't connected yet.
+    ``lines`` has ``line, keys``.  Candidates share a key and have near fingerprints (see
+    :func:`near_bits`).  Where over ``crowd`` lines share a key, they are dealt into chunks of
+    about ``chunk``, and every two chunks meet in a group of their own.
     """
     different = lines.groupBy("line").agg(F.first("keys").alias("keys"))
     keyed = different.select("line", F.explode("keys").alias("key"))
@@ -201,31 +255,41 @@ def fuzzy_links(docs: DataFrame, lines: DataFrame, text: str, least: float, crow
             keys, plain = line_texts(normalised_lines(part.column("text"))[2])
             place = keys.view(np.uint64) >> np.uint64(64 - MAP_BITS)
             at = pa.array(np.flatnonzero(marks[place >> np.uint64(6)] >> (place & np.uint64(63)).astype(np.int64) & 1))
-            yield pa.record_batch([pa.array(keys).take(at), plain.take(at)], ["line", "text"])
+            chosen = plain.take(at)
+            yield pa.record_batch([pa.array(keys).take(at), chosen, *map(pa.array, fingerprints(chosen).view(np.int64).T)], ["line", "text", "p0", "p1"])
 
-    texts = docs.select(F.col(text).alias("text")).mapInArrow(texts_of, "line long, text string").groupBy("line").agg(F.min("text").alias("text"))
+    texts = docs.select(F.col(text).alias("text")).mapInArrow(texts_of, "line long, text string, p0 long, p1 long").groupBy("line").agg(
+        F.min("text").alias("text"), F.min("p0").alias("p0"), F.min("p1").alias("p1"))
 
     def verified(batches):
         for batch in batches:
-            near = [similar(a, b, least) for a, b in zip(batch.column("ta").to_pylist(), batch.column("tb").to_pylist())]
+            bits = sum(np.bitwise_count((batch.column(f"a{i}").to_numpy() ^ batch.column(f"b{i}").to_numpy()).view(np.uint64)).astype(int) for i in range(2))
+            most = near_bits(pc.utf8_length(batch.column("ta")).to_numpy(), max_bits)
+            near = [n and similar(a, b, least) for n, a, b in zip((bits <= most).tolist(), batch.column("ta").to_pylist(), batch.column("tb").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    sides = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("ta")), "a").join(texts.select(F.col("line").alias("b"), F.col("text").alias("tb")), "b")
-    links = sides.select("a", "b", "ta", "tb").mapInArrow(verified, "a long, b long")
+    sides = pairs
+    for end in "ab":
+        sides = sides.join(texts.toDF(end, f"t{end}", f"{end}0", f"{end}1"), end)
+    links = sides.mapInArrow(verified, "a long, b long")
 
     chunks = F.ceil(F.col("count") / chunk)
     own = F.pmod(F.xxhash64("line"), chunks)
+    crowded_keys = many.groupBy("line").agg(F.collect_list("key").alias("keys"))
     dealt = many.select("line", "key", own.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), chunks - 1)).alias("other"))
-    dealt = dealt.withColumn("cell", F.struct(F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))).join(texts, "line")
+    dealt = dealt.withColumn("cell", F.struct(F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"))).join(texts.join(crowded_keys, "line"), "line")
 
     def crowded(table: pa.Table) -> pa.Table:
-        found = link_members(list(zip(*(table[c].to_pylist() for c in ("line", "side", "text")))), least)
+        key = table["key"][0].as_py()  # lines that share a smaller one are compared under that
+        prints = np.column_stack([table["p0"].to_numpy(), table["p1"].to_numpy()]).view(np.uint64)
+        compared = [frozenset(k for k in keys if k < key) for keys in table["keys"].to_pylist()]
+        found = link_members(table["line"].to_pylist(), table["side"].to_numpy(), table["text"].to_pylist(), prints, compared, least, max_bits)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return links.unionByName(dealt.select("line", "side", "text", "key", "cell").groupBy("key", "cell").applyInArrow(crowded, "a long, b long"))
+    return links.unionByName(dealt.select("line", "side", "text", "p0", "p1", "keys", "key", "cell").groupBy("key", "cell").applyInArrow(crowded, "a long, b long"))
 
 
-def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, crowd: int = 16, chunk: int = 1000,
+def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, max_bits: int = 36, crowd: int = 16, chunk: int = 1000,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep one occurrence of every group of equal or similar lines in the corpus.
 
@@ -252,7 +316,7 @@ def dedupe_lines(docs: DataFrame, least_similarity: float = 0.8, crowd: int = 16
                                    pa.array(hashes), candidate_keys(plain, texts, least_similarity)], ["_id", "_text_key", "number", "line", "keys"])
 
     lines = named.mapInArrow(lines_of, f"_id {id_type}, _text_key long, number int, line long, keys array<long>").checkpoint()
-    groups = connected_components(fuzzy_links(named, lines, "text", least_similarity, crowd, chunk))
+    groups = connected_components(fuzzy_links(named, lines, "text", least_similarity, max_bits, crowd, chunk))
     places = lines.join(groups, lines.line == groups.node, "left").select("_id", "_text_key", "number", F.coalesce("component", "line").alias("group"))
     first = places.groupBy("group").agg(F.min(F.struct("_id", "number", "_text_key")).alias("first"), F.count("*").alias("n")).where("n > 1").checkpoint()
     again = places.join(first, "group").where(F.struct("_id", "number", "_text_key") != F.col("first"))
