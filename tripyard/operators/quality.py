@@ -49,6 +49,30 @@ STAGED_CHECKS = {
 }
 
 
+ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
+
+
+def failing_rows(staged: DataFrame, zones_raw: DataFrame) -> DataFrame:
+    """The rows that each check of :func:`staged_checks` counts, with the check's name.  A row
+    comes once for every check it fails."""
+    zones = zones_raw.select(F.col("locationid").cast("bigint").alias("locationid"))
+    parts = []
+    for name, col in STAGED_CHECKS.items():
+        if name.endswith("_unique"):
+            rows = check_unique(staged, col)
+        elif name.endswith("_not_null"):
+            rows = check_not_null(staged, col)
+        elif name.endswith("_in_zones"):
+            rows = check_relationship(staged, col, zones, "locationid")
+        else:
+            rows = check_accepted_values(staged, col, ACCEPTED_PAYMENT_TYPES)
+        parts.append(rows.select(F.lit(name).alias("check_name"), *staged.columns))
+    found = parts[0]
+    for part in parts[1:]:
+        found = found.unionByName(part)
+    return found
+
+
 def staged_checks(staged: DataFrame, zones_raw: DataFrame, model: str) -> DataFrame:
     """Failures per check on one staged model, as warnings; a check whose column the model
     lacks is left out.
@@ -66,7 +90,7 @@ def staged_checks(staged: DataFrame, zones_raw: DataFrame, model: str) -> DataFr
     row_failures = {
         "pickup_locationid_in_zones": F.col("pickup_locationid").isNotNull() & F.col("_pu_hit").isNull(),
         "dropoff_locationid_in_zones": F.col("dropoff_locationid").isNotNull() & F.col("_do_hit").isNull(),
-        "payment_type_accepted": ~F.coalesce(F.col("payment_type").isin(1, 2, 3, 4, 5, 6), F.lit(False)),
+        "payment_type_accepted": ~F.coalesce(F.col("payment_type").isin(*ACCEPTED_PAYMENT_TYPES), F.lit(False)),
     }
     per_id = flagged.groupBy("tripid").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(row_failures[name]).alias(name) for name in names if name in row_failures]

@@ -13,13 +13,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripyard.functions.columns import month_label
 from tripyard.functions.columns import source_month as month_of
 from tripyard.operators import quality
-from tripyard.plans import ingest, layout, marts, reconcile, reports, staging
+from tripyard.plans import durations, ingest, layout, marts, reconcile, reports, staging, traffic
 from tripyard.plans.warehouse import Warehouse, folder_tag
 from tripyard.session import configure, shared_dir
 from tripyard.schemas import FHV_LANDED, GREEN_TRIPS, YELLOW_TRIPS
-from tripyard.sinks.files import schema_location, write_repartitioned, write_single_file
+from tripyard.sinks.files import publish_table, schema_location, write_parquet, write_repartitioned, write_single_file
 from tripyard.sinks.jdbc import replace_rows
 from tripyard.sources.jdbc import derby_url, read_jdbc_table
 from tripyard.sources.files import dataset_tag, file_stats, read_table, table_path
@@ -176,6 +177,13 @@ def yellow_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.staged_checks(wh.stage_fhv(), zones, "stage_fhv_trips"))
 
 
+def staging_check_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged green trips behind the quality report: one row per trip and check it fails."""
+    wh = Warehouse(spark, data_dir)
+    failing = quality.failing_rows(wh.stage_green(), wh.raw("taxi_zones"))
+    return failing.select("check_name", "tripid", month_label("pickup_datetime").alias("pickup_month"), "pickup_locationid", "dropoff_locationid", "payment_type")
+
+
 def fares_above_monthly_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips with a fare above the 95th percentile of their service and month."""
     return marts.fares_above_monthly_percentile(Warehouse(spark, data_dir).trip_facts())
@@ -220,6 +228,22 @@ def revenue_mart_refresh(spark: SparkSession, data_dir: str, source_month: str =
     return marts.revenue_changes(marts.revenue_from_parts(before), wh.publish_revenue_mart(marts.revenue_from_parts(after)))
 
 
+def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many taxis of each service are occupied at once, per day: peak, its time, and average."""
+    return traffic.trips_under_way(Warehouse(spark, data_dir).trip_facts())
+
+
+def complete_zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical travel time between all zones, by a chain of trips where a pair has none."""
+    wh = Warehouse(spark, data_dir)
+    return traffic.complete_times(traffic.direct_times(wh.trip_facts(), wh.fhv_facts()).checkpoint())
+
+
+def predict_trip_duration(spark: SparkSession, data_dir: str, learn_before: str = "2021-07-01") -> DataFrame:
+    """Durations of trips from a date on, predicted by what earlier trips took."""
+    return durations.predict_later_trips(Warehouse(spark, data_dir).trip_facts(), learn_before)
+
+
 def build_trip_marts(spark: SparkSession, data_dir: str, as_of: str | None = ARCHIVE_AS_OF) -> DataFrame:
     """Build the whole warehouse in dependency order; one row per published model."""
     return Warehouse(spark, data_dir).build(as_of=as_of)
@@ -312,8 +336,7 @@ def monthly_location_revenue_report(spark: SparkSession, green_path: str, yellow
     view = f"trips_data_{folder_tag(green_path + '|' + yellow_path)}"
     report = reports.monthly_location_revenue(spark.read.parquet(green_path), spark.read.parquet(yellow_path), view)
     if table is not None:
-        report.write.mode("overwrite").saveAsTable(table)
-        return spark.table(table)
+        return spark.table(publish_table(report, table))
     write_single_file(report, output)
     return spark.read.parquet(output)
 
@@ -333,8 +356,7 @@ def _hourly(spark: SparkSession, data_dir: str, since: str) -> dict[str, DataFra
     written = {}
     for service, pickup in PICKUP.items():
         path = _new_out(spark, data_dir, f"hourly_{service}")
-        reports.hourly_zone_revenue(_raw(spark, data_dir, f"{service}_trips"), pickup, since) \
-            .write.mode("overwrite").parquet(path)
+        write_parquet(reports.hourly_zone_revenue(_raw(spark, data_dir, f"{service}_trips"), pickup, since), path)
         written[service] = spark.read.parquet(path)
     return written
 
@@ -350,7 +372,7 @@ def hourly_service_comparison(spark: SparkSession, data_dir: str, since: str = H
     hourly = _hourly(spark, data_dir, since)
     joined = reports.hourly_service_comparison(hourly["green"], hourly["yellow"], _raw(spark, data_dir, "taxi_zones"))
     path = _new_out(spark, data_dir, "hourly_comparison")
-    joined.write.mode("overwrite").parquet(path)
+    write_parquet(joined, path)
     return spark.read.parquet(path)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.functions.columns import growth_pct, seconds_between
+from tripyard.functions.columns import growth_pct, seconds_between, truncate_time
 from tripyard.operators.relational import (
     approx_percentiles,
     bounded_broadcast,
@@ -42,7 +42,7 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     """
     return facts.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
-        F.date_trunc("month", F.col("pickup_datetime")).alias("revenue_month"),
+        truncate_time("month", "pickup_datetime").alias("revenue_month"),
         F.col("service_type"),
     ).agg(
         *[F.sum(src).alias(f"revenue_monthly_{name}") for name, src in REVENUE_PARTS],
@@ -64,7 +64,7 @@ def revenue_parts(facts: DataFrame) -> DataFrame:
     """
     sums = [F.sum(c).cast("decimal(28,2)").alias(c) for c in SUMMED]
     return facts.groupBy(
-        F.col("pickup_zone").alias("revenue_zone"), F.date_trunc("month", F.col("pickup_datetime")).alias("revenue_month"), F.col("service_type"),
+        F.col("pickup_zone").alias("revenue_zone"), truncate_time("month", "pickup_datetime").alias("revenue_month"), F.col("service_type"),
     ).agg(F.count("tripid").alias("trips"), *sums, *[F.count(c).alias(f"n_{c}") for c in SUMMED])
 
 

@@ -18,6 +18,7 @@ from tripyard.functions.columns import (
     ntz,
     parse_timestamp,
     seconds_between,
+    truncate_time,
 )
 from tripyard.operators.relational import (
     bounded_broadcast,
@@ -209,7 +210,7 @@ def hourly_zone_revenue(trips: DataFrame, pickup: str, since: str) -> DataFrame:
     return (
         trips.where(F.col(pickup) >= ntz(since))
         .groupBy(
-            F.date_trunc("hour", F.col(pickup).cast("timestamp")).alias("hour"),
+            truncate_time("hour", pickup).alias("hour"),
             F.col("PULocationID").alias("zone"),
         )
         .agg(F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("number_records"))

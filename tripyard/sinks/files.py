@@ -106,12 +106,6 @@ def publish_view(df: DataFrame, schema: str, model: str) -> str:
     return name
 
 
-def publish_report(df: DataFrame, table: str, fmt: str = "parquet") -> str:
-    """Overwrite a warehouse table from a Spark job (session catalog by default)."""
-    df.write.format(fmt).mode("overwrite").saveAsTable(table)
-    return table
-
-
 def materialize(df: DataFrame, model: str, kind: str, layer: str, target: str, staging: str | None = None) -> DataFrame:
     """Publish a model as a ``table`` or ``view``.
 

@@ -42,8 +42,11 @@ def _stream_dir(spark: SparkSession, data_dir: str, table: str, *parts: str) ->
     return _dir(spark, data_dir, first_file_tag(spark, table_path(data_dir, table)), *parts)
 
 
-def _topic(spark: SparkSession, data_dir: str, table: str, topic: str | None, stream: bool = False) -> DataFrame:
+def _topic(spark: SparkSession, data_dir: str, table: str, topic: str | None, stream: bool = False, servers: str | None = None) -> DataFrame:
+    """Records of a topic: from the broker at ``servers``, or else from its dump."""
     configure(spark)
+    if servers:
+        return msg.read_topic(spark, servers, topic, stream=stream)
     return msg.read_topic_dump(spark, table_path(data_dir, table), topic, stream=stream)
 
 
@@ -133,9 +136,9 @@ def stream_vendor_running_count(spark: SparkSession, data_dir: str, trigger: dic
     return sinks.latest_snapshot(spark, f"{out}/result")
 
 
-def _count_panes(spark: SparkSession, data_dir: str, out: str, trigger: dict | None, publish=None) -> carried.Carried:
+def _count_panes(spark: SparkSession, data_dir: str, out: str, trigger: dict | None, publish=None, servers: str | None = None) -> carried.Carried:
     """Count delimited rides per five minutes and vendor, and hand changed windows to ``publish``."""
-    rides = msg.decode_delimited(_topic(spark, data_dir, "ride_messages", "rides_csv", stream=True)).withColumnRenamed("tpep_pickup_datetime", "event_time")
+    rides = msg.decode_delimited(_topic(spark, data_dir, "ride_messages", "rides_csv", stream=True, servers=servers)).withColumnRenamed("tpep_pickup_datetime", "event_time")
     state = carried.Carried(spark, f"{out}/state")
     run_stream(rides.writeStream.foreachBatch(carried.pane_counts_sink(state, "10 minutes", "5 minutes", publish)), f"{out}/checkpoint", trigger)
     return state
@@ -157,14 +160,22 @@ def _encode_window_counts(df: DataFrame) -> DataFrame:
     ])
 
 
-def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dict | None = None) -> DataFrame:
+def stream_ride_counts_to_topic(spark: SparkSession, data_dir: str, trigger: dict | None = None, servers: str | None = None) -> DataFrame:
     """Sliding per-vendor counts published as delimited messages, whenever they change.
 
-    The returned view of the topic keeps the last message per key and window, as a
-    compacted topic would.
+    With ``servers``, rides come from the broker's topic and counts go to another one; the
+    message log keeps a copy.  The returned view of the topic keeps the last message per key and
+    window, as a compacted topic would.
     """
-    out = _stream_dir(spark, data_dir, "ride_messages", "ride_counts_topic")
-    _count_panes(spark, data_dir, out, trigger, sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts))
+    out = _stream_dir(spark, data_dir, "ride_messages", "ride_counts_topic", *["broker"] * bool(servers))
+    log = sinks.message_log(f"{out}/log", "ride_counts", _encode_window_counts)
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        log(counts, batch_id)
+        if servers:
+            msg.write_messages(_encode_window_counts(counts), "ride_counts", servers)
+
+    _count_panes(spark, data_dir, out, trigger, publish, servers)
     log = spark.read.parquet(f"{out}/log/topic=ride_counts")
     window = F.substring_index("value", ", ", 2)
     return log.groupBy("key", window.alias("_w")).agg(F.max_by("value", "batch_id").alias("value")).select("key", "value")
