@@ -137,7 +137,7 @@ def exact_links(table: pa.Table, dimensions: int, least_cosine: float) -> pa.Tab
 
 
 def near_copies(vectors: DataFrame, least_cosine: float = 0.93, vec_id: str = "vec_id", embedding: str = "embedding", label: str = "label",
-                recall: float = 0.999, confidence: float = 4.0, bucket_rows: int = 1024, most_at_once: int = 2048) -> DataFrame:
+                recall: float = 0.999, confidence: float = 4.0, bucket_rows: int = 1024, most_at_once: int = 1024) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least_cosine``.
 
     Returns ``vec_id, n_links, component_id, kept`` for every id: the number of other vectors
