@@ -4,22 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 
 import duckdb
 
-RAW_TABLES = ["taxi_zones", "yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips",
-              "ride_messages", "event_messages", "green_trip_messages"]
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in RAW_TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        if os.path.isfile(path):
+            con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 

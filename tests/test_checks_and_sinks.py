@@ -47,13 +47,17 @@ def test_revenue_report_as_a_table(spark, small_dir):
     assert first.count() == again.count() == jobs.monthly_location_revenue(spark, small_dir).count() > 0
 
 
-def test_counts_go_to_the_broker(spark, small_dir, monkeypatch):
-    """The broker is a stub: it hands out the dumped topic and takes in messages."""
-    sent = {}
+def test_counts_go_to_the_broker(spark, small_dir, scratch, monkeypatch):
+    """The broker is a stub: it hands out the dumped topic and takes in messages.
+
+    The tables get a path of their own, as streams over a known one resume.
+    """
+    sent, tables = {}, os.path.join(scratch, "tables")
+    os.symlink(small_dir, tables)
 
     def read_topic(session, servers, topic, starting_offsets="earliest", stream=True):
         assert (servers, stream) == ("broker:9092", True)
-        return msg.read_topic_dump(session, table_path(small_dir, "ride_messages"), topic, stream=True)
+        return msg.read_topic_dump(session, table_path(tables, "ride_messages"), topic, stream=True)
 
     def write_messages(messages, topic, servers=None, folder=None):
         assert (topic, servers) == ("ride_counts", "broker:9092")
@@ -61,5 +65,5 @@ def test_counts_go_to_the_broker(spark, small_dir, monkeypatch):
 
     monkeypatch.setattr(msg, "read_topic", read_topic)
     monkeypatch.setattr(msg, "write_messages", write_messages)
-    view = stream_jobs.stream_ride_counts_to_topic(spark, small_dir, servers="broker:9092").collect()
+    view = stream_jobs.stream_ride_counts_to_topic(spark, tables, servers="broker:9092").collect()
     assert sorted(sent.values()) == sorted(r.value for r in view) and view

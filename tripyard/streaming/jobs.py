@@ -27,7 +27,7 @@ from tripyard.streaming import messages as msg
 BROKER_ORDER = ["timestamp", "partition", "offset"]
 # Version of the stream state layout: a new version starts from fresh checkpoints and
 # sinks, because a checkpoint cannot be resumed by a query whose logic has changed.
-STATE_VERSION = "v4"
+STATE_VERSION = "v5"
 
 
 def _dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
