@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripyard.functions.columns import seconds_between
 
 DAY_SECONDS = 86_400
+#: More than the legs of any chain.
+LEGS = 1 << 16
 
 
 def trips_under_way(facts: DataFrame) -> DataFrame:
@@ -58,17 +60,18 @@ def complete_times(direct: DataFrame) -> DataFrame:
     faster.  A pass joins three zones at a time, so its work depends on the number of zones,
     not of trips.  Of equally fast chains the one with the fewest legs counts.
     """
-    way = F.struct(F.col("travel_seconds").alias("seconds"), F.lit(1).alias("legs"))
+    # Medians are whole or half seconds, so a way is one number, half seconds before legs, that adds up.
+    way = (F.col("travel_seconds") * 2).cast("bigint") * LEGS + 1
     best = direct.select(F.col("pickup_locationid").alias("a"), F.col("dropoff_locationid").alias("b"), way.alias("way")).checkpoint()
     state = None
-    while (found := best.agg(F.count("*"), F.sum("way.seconds"), F.sum("way.legs")).first()) != state:
+    while (found := best.agg(F.count("*"), F.sum("way")).first()) != state:
         state = found
         onward = best.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("way").alias("next"))
-        longer = best.join(onward, "b").where("a <> c").select("a", F.col("c").alias("b"), F.struct(
-            (F.col("way.seconds") + F.col("next.seconds")).alias("seconds"), (F.col("way.legs") + F.col("next.legs")).alias("legs")).alias("way"))
+        longer = best.join(onward, "b").where("a <> c").select("a", F.col("c").alias("b"), (F.col("way") + F.col("next")).alias("way"))
         best = best.unionByName(longer).groupBy("a", "b").agg(F.min("way").alias("way")).checkpoint()
     pair = [F.col("a").alias("pickup_locationid"), F.col("b").alias("dropoff_locationid")]
-    chains = best.select(*pair, "way").join(direct, ["pickup_locationid", "dropoff_locationid"], "left")
+    ways = F.struct((F.floor(F.col("way") / LEGS) / 2).alias("seconds"), (F.col("way") % LEGS).cast("int").alias("legs"))
+    chains = best.select(*pair, ways.alias("way")).join(direct, ["pickup_locationid", "dropoff_locationid"], "left")
     return chains.select(
         "pickup_locationid", "dropoff_locationid", F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"),
         F.when(F.col("trips").isNull(), F.col("way.legs")).otherwise(1).alias("legs"), F.coalesce("travel_seconds", "way.seconds").alias("travel_seconds"))
