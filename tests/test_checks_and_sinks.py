@@ -8,8 +8,10 @@ import pytest
 from tripyard.operators import quality
 from tripyard.plans import jobs
 from tripyard.sinks.files import schema_location, write_parquet
+from tripyard.sinks.jdbc import write_jdbc
 from tripyard.session import shared_dir
 from tripyard.sources.files import table_path
+from tripyard.sources.jdbc import derby_url, read_jdbc
 from tripyard.streaming import jobs as stream_jobs
 from tripyard.streaming import messages as msg
 
@@ -67,3 +69,10 @@ def test_counts_go_to_the_broker(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(msg, "write_messages", write_messages)
     view = stream_jobs.stream_ride_counts_to_topic(spark, tables, servers="broker:9092").collect()
     assert sorted(sent.values()) == sorted(r.value for r in view) and view
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_database_in_a_folder_named_by_path_or_uri(spark, scratch, scheme):
+    url = derby_url(scheme + scratch)
+    write_jdbc(spark.range(3), url, "numbers")
+    assert read_jdbc(spark, url, "SELECT * FROM numbers").count() == 3
