@@ -192,6 +192,13 @@ def test_similar_lines_share_a_key():
     assert recall([(a, b) for a in short for b in short if a < b]) == 1
 
 
+def test_keys_of_lines_are_moved_once(spark):
+    rows = [(1, [10, 11]), (1, [10, 11]), (2, [10, 12]), (3, [10, 12]), (4, [13])]
+    shared = lines.shared_keys(spark.createDataFrame(rows, "line long, keys array<long>"))
+    assert {tuple(r) for r in shared.collect()} == {(1, 10, 3), (2, 10, 3), (3, 10, 3), (2, 12, 2), (3, 12, 2)}
+    assert "Join" not in shared._jdf.queryExecution().toString()
+
+
 def test_keys_of_a_line_depend_on_it_alone():
     texts = [prose(random.Random(i), 20) for i in range(50)]
 
