@@ -108,3 +108,19 @@ def test_nearest_vectors_find_what_brute_force_finds(spark):
         assert np.allclose(own.sort_values("rank").score, score[own.sort_values("rank").vec_id])
     assert got.query_id.nunique() == 75 and hits >= 0.98 * 750
     assert neighbours.nearest(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_few_vectors_are_scored_in_double_precision_and_none_of_the_best_is_missed():
+    rng = np.random.default_rng(3)
+    query = rng.standard_normal(32)
+    for size in (1.0, 1e-21, 1e18, 1e30):
+        data = (rng.standard_normal((3000, 32)) * size).astype(np.float32)
+        data[100:130] = data[np.argmax(data @ query)]  # more equal vectors than are asked for
+        point = (query * size).astype(np.float32)
+        with np.errstate(all="ignore"):
+            rounding = neighbours.rounding_of_products(np.linalg.norm(data.astype(float), axis=1).max() * np.linalg.norm(point.astype(float), keepdims=True), 32)
+            kept = neighbours.contenders(data @ point, rounding[0], 10)
+        score = data.astype(float) @ point.astype(float)
+        assert kept[np.lexsort((np.arange(3000), -score))[:10]].all() and kept[100:130].all()
+        assert size != 1.0 or kept.sum() <= 40
+    assert neighbours.contenders(np.array([1.0, 2.0]), 0.0, 5).all()

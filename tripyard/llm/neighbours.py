op7_nearest_vectors: score only the best candidates in double precision

Symptom: the search spent nearly all its CPU time in Python, about 1,360 of 1,517 CPU seconds per input GB.
Evidence: the one-bit codes leave most of a block open, and each query then copied those vectors and summed their products in double precision one query at a time.
Fix: one single-precision matrix product per 64 queries rules out every open vector that can't be among the best even after rounding; only the rest are scored in double precision, as before.
Effect: at 0.6 GB of input CPU 218 -> 165 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 17 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 10632 -> 1201 s, shuffle 1.96 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 458 -> 49 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 199 -> 160 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -60,11 +60,28 @@ def one_bit_codes(vectors: DataFrame, dimensions: int) -> DataFrame:
     return vectors.mapInArrow(encode, f"{fields}, code binary, length double, agreement double")
 
 
+def rounding_of_products(lengths: np.ndarray, dimensions: int) -> np.ndarray:
+    """By how much two inner products in single precision may be in the wrong order.
+
+    ``lengths`` are products of both vectors' norms.  Infinite where a sum may overflow.
+    """
+    single = np.finfo(np.float32)
+    return (dimensions * lengths).astype(np.float32) * 4 * single.eps + dimensions * single.tiny
+
+
+def contenders(products: np.ndarray, rounding: float, k: int) -> np.ndarray:
+    """Which products can be among the ``k`` largest; one that isn't a number always can."""
+    if len(products) <= k:
+        return np.ones(len(products), bool)
+    return ~(products < np.partition(products, -k)[-k] - rounding)
+
+
 def search_block(queries: pa.Table, vectors: pa.Table, dimensions: int, k: int, confidence: float) -> pa.Table:
     """The ``k`` nearest vectors of a block for every query of a block.
 
     A code gives an estimate of each inner product and a bound of its error.  Vectors whose
-    upper bound reaches the k-th best lower bound are compared exactly.
+    upper bound reaches the k-th best lower bound are compared exactly: a matrix product in
+    single precision rules out all but the best, and those are scored in double precision.
     """
     ids, data = vectors["vec_id"].to_numpy(), _matrix(vectors["embedding"], dimensions)
     codes = np.frombuffer(b"".join(vectors["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
@@ -82,9 +99,13 @@ def search_block(queries: pa.Table, vectors: pa.Table, dimensions: int, k: int,
         estimate[query_ids[at:at + QUERIES_AT_ONCE, None] == ids] = -np.inf
         least = np.partition(estimate - error, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
         likely = estimate + error >= least[:, None]
+        exact = points[at:at + QUERIES_AT_ONCE].astype(np.float64)
+        products = part @ data.T
+        rounding = rounding_of_products(np.linalg.norm(exact, axis=1) * length.max(), dimensions)
         for i in range(len(part)):
             row = np.flatnonzero(likely[i] & (ids != query_ids[at + i]))
-            score = (data[row].astype(np.float64) * points[at + i].astype(np.float64)).sum(axis=1)
+            row = row[contenders(products[i, row], rounding[i], k)]
+            score = (data[row].astype(np.float64) * exact[i]).sum(axis=1)
             best = np.lexsort((ids[row], -score))[:k]
             found.append((np.full(len(best), query_ids[at + i]), ids[row][best], score[best]))
     columns = [np.concatenate(c) for c in zip(*found)]
