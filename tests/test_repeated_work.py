@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tripyard.plans import jobs, layout, marts
+from tripyard.plans import jobs, layout, marts, reconcile
 from tripyard.plans.warehouse import Warehouse
 from tripyard.sinks import jdbc
 from tripyard.sources.jdbc import derby_url, read_jdbc
@@ -17,6 +17,27 @@ def test_growth_reads_each_service_once(spark, small_dir):
     assert len(re.findall(r"FileScan parquet .*yellow_trips", plan)) == 1
 
 
+def test_outcomes_move_each_trip_once_whatever_its_key(spark, scratch):
+    columns = "VendorID int, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, source_file string"
+    time = "timestamp_ntz'2021-03-01 10:00:00' + make_dt_interval(0, 0, 0, id)"
+    shared = spark.range(600).selectExpr("2", "null", f"if(id < 3, null, timestamp_ntz'2021-03-01 10:00:00' + make_dt_interval(0, 0, id div 4))", "1", "1", "'a'")
+    single = spark.range(50).selectExpr("1", time, time, "if(id = 7, 99, 1)", "1", "if(id = 8, null, 'b')")
+    twice = single.limit(20)
+    no_vendor = spark.range(40).selectExpr("null", "null", time, "1", "1", "'c'")
+    rows = shared.union(single).union(twice).union(no_vendor)
+    rows.toDF(*[c.split()[0] for c in columns.split(", ")]).write.parquet(f"{scratch}/trips")
+    trips, zones = spark.read.schema(columns).parquet(f"{scratch}/trips"), spark.createDataFrame([(1, "Here", "One")], "locationid long, borough string, zone string")
+
+    outcomes = reconcile.row_outcomes(trips, "green", zones)
+    plan = outcomes._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    rejected = outcomes.where("outcome <> 'loaded'")
+    counts = {r.source_file: r[2:] for r in reconcile.outcome_counts(trips, rejected, "Green").collect()}
+    assert counts == {"a": (600, 0, 599, 0, 1), "b": (68, 0, 19, 1, 48), None: (2, 0, 1, 0, 1), "c": (40, 40, 0, 0, 0)}
+    kept = outcomes.where("outcome = 'loaded' AND source_file = 'a'").first()
+    assert str(kept.lpep_dropoff_datetime) == "2021-03-01 10:00:00"
+
+
 def test_second_layout_query_writes_nothing(spark, small_dir, monkeypatch):
     first = jobs.vendors_in_dropoff_period(spark, small_dir).collect()
     monkeypatch.setattr(layout, "publish_table", None)

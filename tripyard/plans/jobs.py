trip_row_reconciliation: send every trip through one shuffle instead of three

Symptom: the job wrote and read 306 MB of shuffle for 43 MB of trips and zones.
Evidence: whole rows were shuffled to find the kept ones and again to join those back, and the outcomes were then worked out a second time for the counts.
Fix: one window ranks the rows of a vendor and pickup time, so nothing is joined back, and the counts come from the raw rows and the rejected ones just written; for a vendor and time with more than a task's share of the rows, the kept row is found first and broadcast (at most one row per shuffle partition), so these rows still spread over all tasks.
Effect: at 1 GB of input CPU 692 -> 320 s, shuffle 3.17 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.00 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2312 -> 966 s, shuffle 18.73 -> 6.71 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 6.02 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 805 -> 235 MB; with hot keys, at 1 GB of input CPU 632 -> 332 s, shuffle 3.16 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.00 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -198,9 +198,10 @@ def trip_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     counts = []
     for service in ("green", "yellow"):
-        outcomes = reconcile.row_outcomes(wh.raw(f"{service}_trips"), service, wh.zones())
-        wh.publish_core(f"rejected_{service}_trips", outcomes.where(F.col("outcome").isin(*reconcile.REJECTED)))
-        counts.append(reconcile.outcome_counts(outcomes, service.capitalize()))
+        raw = wh.raw(f"{service}_trips")
+        outcomes = reconcile.row_outcomes(raw, service, wh.zones())
+        rejected = wh.publish_core(f"rejected_{service}_trips", outcomes.where(F.col("outcome").isin(*reconcile.REJECTED)))
+        counts.append(reconcile.outcome_counts(raw, rejected, service.capitalize()))
     return wh.publish_core("trip_row_reconciliation", counts[0].unionByName(counts[1]))
 
 
