@@ -85,6 +85,15 @@ def test_partitioned_layout_prunes_and_matches_plain(spark, small_dir):
     assert "PartitionFilters: [isnotnull(pickup_date" in plan
 
 
+def test_a_large_table_is_written_in_more_ranges(spark):
+    day = spark.range(400).selectExpr("if(id = 9, null, 1) AS VendorID", "timestamp_ntz'2021-03-01 00:00:00' + make_dt_interval(0, 0, id) AS t")
+    db = schema_location(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ranges_test")
+    for table, rows_per_range in ((f"{db}.few", 500_000), (f"{db}.more", 10)):
+        layout.write_partitioned_clustered(day, table, "t", "day", rows_per_range=rows_per_range)
+        assert spark.table(table).drop("day").exceptAll(day).isEmpty() and spark.table(table).count() == 400
+    assert len(spark.table(f"{db}.few").inputFiles()) <= 8 < 30 <= len(spark.table(f"{db}.more").inputFiles()) <= 40
+
+
 def test_scan_footprint_counts_the_files_a_pruned_scan_opens(spark, small_dir):
     import pyarrow.parquet as pq
 

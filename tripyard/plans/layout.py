@@ -28,17 +28,19 @@ def write_plain(df: DataFrame, table: str) -> str:
 
 
 def write_partitioned_clustered(
-    df: DataFrame, table: str, ts: str, date_col: str, cluster_by: Sequence[str] = ("VendorID",)
+    df: DataFrame, table: str, ts: str, date_col: str, cluster_by: Sequence[str] = ("VendorID",),
+    rows_per_range: int = 500_000,
 ) -> str:
     """Write ``df`` partitioned by the date of ``ts`` and sorted by ``cluster_by`` in each file.
 
     Range partitioning on (date, cluster keys, ts) gives each task a contiguous slice, so
-    a task writes few files, and a busy day is split across tasks by its timestamps.  The
-    number of ranges is fixed at the session's shuffle partitions: adaptive coalescing
+    a task writes few files, and a busy day is split across tasks by its timestamps.  There
+    are at least as many ranges as the session has shuffle partitions: adaptive coalescing
     would otherwise fold a small table into one task that opens every date's file in turn.
+    A large table gets more, so that a task can sort its rows in memory however many there are.
     """
     dated = with_date_partition(df, ts, date_col)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_range))
     ranged = dated.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in cluster_by], F.col(ts))
     return publish_table(ranged, table, partition_by=[date_col], sort_within=list(cluster_by))
 
